@@ -57,12 +57,17 @@ def log_factorial(k) -> Column:
         .otherwise(stirling)
 
 
-def log_poisson(k, mean) -> Column:
-    """ln Pois(k; mean); -inf for a negative or fractional count, null for null input."""
+def log_poisson(k, mean, log_k_factorial=None) -> Column:
+    """ln Pois(k; mean); -inf for a negative or fractional count, null for null input.
+
+    Pass ``log_k_factorial`` (a column holding ln k!) when the same k is scored against
+    several means, so the factorial term is computed once per row.
+    """
     k, m = col_(k), col_(mean).cast("double")
     kd = k.cast("double")
     valid = (kd >= 0) & (F.floor(kd) == kd)
-    base = F.when(kd == 0, -m).otherwise(kd * F.log(m) - m - log_factorial(kd.cast("long")))
+    lf = col_(log_k_factorial) if log_k_factorial is not None else log_factorial(kd.cast("long"))
+    base = F.when(kd == 0, -m).otherwise(kd * F.log(m) - m - lf)
     return F.when(k.isNull() | m.isNull(), F.lit(None).cast("double")) \
         .when(~valid, F.lit(float("-inf"))).otherwise(base)
 

@@ -8,14 +8,21 @@ on inputs first reduced to distinct (n, p) or to per-bucket game counts.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import normal_quantile, ratio
 
+# The NumPy kernels below run in Python workers; ship them by value so that workers
+# need only NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KINDS = ("bb", "rb", "total")
 LEVELS = (0.5, 0.6, 0.7, 0.8, 0.9)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import log_poisson, ratio, round_even
+from ..functions.numeric import log_factorial, log_poisson, ratio, round_even
 from ..sources.warehouse import catalogue
 from .features import DEFAULT_CONSTANTS, grape_hits, grape_rate, with_constants
 
@@ -24,10 +24,28 @@ def with_spec(df: DataFrame, spec_arrays: DataFrame) -> DataFrame:
     return df.join(catalogue(spec_arrays), "model_name", "left")
 
 
+def _with_count_terms(df: DataFrame, grape_count: F.Column | None = None) -> DataFrame:
+    """Per-row terms shared by all six settings: the counts and their ln k!."""
+    cols = {"_k_rb": F.col("rb"), "_k_bonus": F.col("bb") + F.col("rb")}
+    if grape_count is not None:
+        cols["_k_grape"] = grape_count
+    out = df.withColumns(cols)
+    return out.withColumns({f"_lf{c[2:]}": F.when(F.col(c) >= 0, log_factorial(F.col(c))) for c in cols})
+
+
 def _bonus_loglik(s) -> F.Column:
     g = F.col("game").cast("double")
-    return (log_poisson(F.col("rb"), g / s["rb_odds"])
-            + log_poisson(F.col("bb") + F.col("rb"), g / s["total_odds"]))
+    return (log_poisson(F.col("_k_rb"), g / s["rb_odds"], F.col("_lf_rb"))
+            + log_poisson(F.col("_k_bonus"), g / s["total_odds"], F.col("_lf_bonus")))
+
+
+def _grape_loglik(s) -> F.Column:
+    g = F.col("game").cast("double")
+    return log_poisson(F.col("_k_grape"), g / s["grape_odds"], F.col("_lf_grape"))
+
+
+def _drop_work(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 def _zeros() -> F.Column:
@@ -50,25 +68,23 @@ def setting_posterior(df: DataFrame, grape_rate_col: str = "grape_rate", min_gam
     L(s) = Pois(rb; G/rb_s) * Pois(bb+rb; G/total_s) [* Pois(r(G/grape,0); G/grape_s)
     when the grape rate is non-zero], uniform prior.  All six are 0 below ``min_games``,
     without a spec, or when every L(s) underflows to 0 in double precision.
+
+    Each stage is its own column so that no array expression is evaluated twice.
     """
     g = F.col("game").cast("double")
     grape = F.col(grape_rate_col)
-    grape_count = round_even(ratio(g, grape), 0)
-
-    def loglik(s):
-        grape_term = F.when(grape.isNotNull() & (grape != 0),
-                            log_poisson(grape_count, g / s["grape_odds"])).otherwise(F.lit(0.0))
-        return _bonus_loglik(s) + grape_term
-
-    lls = F.transform("spec", loglik)
-    best = F.array_max(lls)
-    weights = F.transform(lls, lambda x: F.exp(x - best))
-    total = F.aggregate(weights, F.lit(0.0), lambda acc, x: acc + x)
-    probs = F.transform(weights, lambda w: round_even(w / total, 2))
+    use_grape = grape.isNotNull() & (grape != 0)
+    rows = _with_count_terms(df, F.when(use_grape, round_even(ratio(g, grape), 0)))
+    rows = rows.withColumn("_ll", F.transform("spec", lambda s: _bonus_loglik(s) + F.when(
+        F.col("_k_grape").isNotNull(), _grape_loglik(s)).otherwise(F.lit(0.0))))
+    rows = rows.withColumn("_best", F.array_max("_ll"))
+    rows = rows.withColumn("_w", F.transform("_ll", lambda x: F.exp(x - F.col("_best"))))
+    rows = rows.withColumn("_total", F.aggregate("_w", F.lit(0.0), lambda acc, x: acc + x))
     scored = F.col("game").isNotNull() & (F.col("game") >= min_games) & F.col("spec").isNotNull()
-    underflow = best.isNull() | (F.exp(best) == 0.0)
-    out = df.withColumn("probs", F.when(scored & ~underflow, probs).otherwise(_zeros()))
-    return out.withColumn("p_high", high_setting_prob(F.col("probs")))
+    underflow = F.col("_best").isNull() | (F.exp(F.col("_best")) == 0.0)
+    probs = F.transform("_w", lambda w: round_even(w / F.col("_total"), 2))
+    rows = rows.withColumn("probs", F.when(scored & ~underflow, probs).otherwise(_zeros()))
+    return _drop_work(rows.withColumn("p_high", high_setting_prob(F.col("probs"))))
 
 
 def smoothed_posterior(df: DataFrame, constants: DataFrame, min_games: int = MIN_GAMES,
@@ -81,19 +97,16 @@ def smoothed_posterior(df: DataFrame, constants: DataFrame, min_games: int = MIN
     g = F.col("game").cast("double")
     hits = grape_hits("cherry_off")
     grape_count = round_even(ratio(g, grape_rate(hits)), 0)
-
-    def likelihood(s):
-        grape_term = F.when(hits.isNull() | (hits == 0) | grape_count.isNull(), F.lit(0.0)) \
-            .otherwise(log_poisson(grape_count, g / s["grape_odds"]))
-        return F.exp(_bonus_loglik(s) + grape_term) + F.lit(eps)
-
-    ls = F.transform("spec", likelihood)
-    total = F.aggregate(ls, F.lit(0.0), lambda acc, x: acc + x)
-    probs = F.transform(ls, lambda x: x / total)
+    rows = _with_count_terms(rows, F.when(hits.isNotNull() & (hits != 0), grape_count))
+    rows = rows.withColumn("_l", F.transform("spec", lambda s: F.exp(_bonus_loglik(s) + F.when(
+        F.col("_k_grape").isNotNull(), _grape_loglik(s)).otherwise(F.lit(0.0))) + F.lit(eps)))
+    rows = rows.withColumn("_total", F.aggregate("_l", F.lit(0.0), lambda acc, x: acc + x))
+    probs = F.transform("_l", lambda x: x / F.col("_total"))
     scored = (F.col("game") >= min_games) & F.col("spec").isNotNull()
     result = F.when(F.col("game").isNull(), F.lit(None).cast("array<double>")) \
         .when(scored, probs).otherwise(_zeros())
-    out = rows.withColumn("probs", result)
+    rows = rows.withColumn("probs", result)
     p_high = F.when(F.col("probs").isNull(), F.lit(None).cast("double")) \
         .otherwise(high_setting_prob(F.col("probs")))
-    return out.withColumn("p_high", p_high).drop(*[c for c in out.columns if c.startswith("c_")])
+    out = rows.withColumn("p_high", p_high)
+    return _drop_work(out.drop(*[c for c in out.columns if c.startswith("c_")]))

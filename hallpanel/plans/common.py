@@ -15,7 +15,11 @@ from ..sources.warehouse import Warehouse
 AS_OF = dt.date(2025, 6, 20)
 
 
-def warehouse(spark: SparkSession, root: str, increments: str | None = None) -> Warehouse:
+def warehouse(spark: SparkSession, root, increments: str | None = None) -> Warehouse:
+    """The warehouse at ``root``; a ``Warehouse`` passed as root is used as it is, so every
+    query also runs over a warehouse with appended loads."""
+    if isinstance(root, Warehouse):
+        return root
     return Warehouse(spark, root, increments)
 
 

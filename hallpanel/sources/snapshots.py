@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.layout import spread
 from ..functions.text import clean_counter, nonempty, strip_space
 
 FILE_NAME_PATTERN = r"^([^_]+)_(.+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
@@ -24,10 +25,9 @@ HEADER_NAMES = {
     "rb": ("RB",),
 }
 COUNTERS = ("game", "medals", "bb", "rb")
-# Widest line the CSV parser binds; snapshot layouts have at most nine columns.
-MAX_FIELDS = 64
-_CSV_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# One CSV field and its trailing comma: a quoted field (quotes doubled inside) or a
+# run of non-comma characters.
+CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
 
 
 def parse_file_names(files: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def parse_file_names(files: DataFrame) -> DataFrame:
     ``valid`` false when the name does not follow the convention or the date is not real."""
     names = files.select("file_name").distinct()
     parts = [F.regexp_extract("file_name", FILE_NAME_PATTERN, i) for i in (1, 2, 3)]
-    date = F.try_to_date(nonempty(parts[2]), F.lit("yyyy-MM-dd"))
+    date = F.try_to_date(nonempty(parts[2]), "yyyy-MM-dd")
     valid = F.col("file_name").rlike(FILE_NAME_PATTERN) & date.isNotNull()
     return names.select(
         "file_name",
@@ -47,13 +47,19 @@ def parse_file_names(files: DataFrame) -> DataFrame:
 
 
 def csv_fields(line) -> F.Column:
-    """The fields of one CSV line as an array of strings, quoting honoured."""
-    parsed = F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    """The fields of one CSV line as an array of strings, quoting honoured: a quoted
+    field loses its quotes and its doubled quotes become single ones."""
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD), 1)
+
+    def quoted(f):
+        return f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+
+    return F.transform(raw, lambda f: F.when(
+        quoted(f), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def _position(header, names) -> F.Column:
-    hits = [F.nullif(F.array_position(header, n), F.lit(0)) for n in names]
+    hits = [F.nullif(F.array_position(header, n), F.lit(0)).cast("int") for n in names]
     return F.coalesce(*hits) if len(hits) > 1 else hits[0]
 
 
@@ -62,32 +68,29 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
 
     line_no counts the header as 1; empty lines are skipped; a counter column missing
     from the header gives 0 on every line; '-', empty or unparseable counters are null.
+    Each line is CSV-parsed once, inside the array that is then exploded, so the parsed
+    fields reach the typed columns as plain values rather than a re-evaluated parse.
     """
-    bodies = files.select("file_name", "arrived_at", "body").distinct()
-    lines = bodies.select(
+    bodies = spread(files.select("file_name", "arrived_at", "body").distinct(), "file_name")
+    lines = F.split(F.regexp_replace("body", "^\ufeff", ""), "\r?\n")
+    parsed = bodies.select("file_name", "arrived_at", F.transform(
+        lines, lambda ln: F.struct(ln.alias("line"), csv_fields(ln).alias("fields"))).alias("lines"))
+    exploded = parsed.select(
         "file_name", "arrived_at",
-        F.split(F.regexp_replace("body", "^﻿", ""), "\r?\n").alias("lines"))
-    with_header = lines.select(
-        "file_name", "arrived_at",
-        F.transform(csv_fields(F.col("lines")[0]), lambda h: strip_space(h)).alias("header"),
-        F.posexplode("lines").alias("pos", "line"),
-    ).filter((F.col("pos") > 0) & (F.col("line") != ""))
-    fields = with_header.select(
-        "file_name", "arrived_at", "header",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        csv_fields(F.col("line")).alias("fields"),
-    )
+        F.transform(F.col("lines")[0]["fields"], lambda h: strip_space(h)).alias("header"),
+        F.posexplode("lines").alias("pos", "l"),
+    ).filter((F.col("pos") > 0) & (F.col("l.line") != ""))
     positions = {name: _position(F.col("header"), names) for name, names in HEADER_NAMES.items()}
 
     def cell(name):
-        return F.when(positions[name].isNotNull(), F.element_at("fields", positions[name]))
+        return F.when(positions[name].isNotNull(), F.element_at(F.col("l.fields"), positions[name]))
 
     out = [
-        "file_name", "arrived_at", "line_no",
+        "file_name", "arrived_at", (F.col("pos") + 1).cast("long").alias("line_no"),
         strip_space(cell("model_name")).alias("model_name"),
         clean_counter(cell("unit_no")).alias("unit_no"),
     ]
     for name in COUNTERS:
         out.append(F.when(positions[name].isNull(), F.lit(0).cast("long"))
                    .otherwise(clean_counter(cell(name))).alias(name))
-    return fields.select(*out)
+    return exploded.select(*out)

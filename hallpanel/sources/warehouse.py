@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The tables loads may add rows to.
-APPENDABLE = ("unit_results", "machine_models", "halls", "quarantine")
+APPENDABLE = ("unit_results", "machine_models", "halls", "quarantine", "load_log")
 
 RESULTS_SCHEMA = T.StructType([
     T.StructField("result_id", T.LongType()),
@@ -67,6 +67,8 @@ class Warehouse:
         return read_optional(self.spark, f"{self.increments}/{name}")
 
     def table(self, name: str) -> DataFrame:
+        if name == "load_log":
+            return self.appended(name)
         base = self.base(name)
         extra = self.appended(name)
         if extra is None:
