@@ -14,6 +14,7 @@ QUERIES = {
     "model_day_rate": reports.model_day_rate,
     "island_day_rate": reports.island_day_rate,
     "unit_day_rate": reports.unit_day_rate,
+    "unit_rate_by_model": reports.unit_rate_by_model,
     "threshold_hits": reports.threshold_hits,
     "day_detail": reports.day_detail,
     "last_digit_rate": reports.last_digit_rate,

@@ -9,6 +9,7 @@ from ..functions.calendar import WINDOW_KINDS, window_bounds
 from ..functions.numeric import games_per, medal_rate
 from ..operators.cube import rate_cube, with_rates
 from ..operators.select import FAMILY, event_days, family, in_window, keep_active, select_results, star_join
+from ..operators.wide import stack_reports, to_wide
 from .common import AS_OF, named_panel, warehouse, with_area
 
 CUBE_COLUMNS = ["game", "medals", "bb", "rb", "medal_rate", "rb_rate", "total_rate"]
@@ -55,6 +56,15 @@ def unit_day_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
         "hall_id", "area", "unit_no", "day", "is_total_row", "is_total_col", "medal_rate")
 
 
+def unit_rate_by_model(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Medal rate per hall, (model, unit) and day of month with totals over the window from
+    the first day of the month six months back to ``as_of``."""
+    _, rows = family_window(spark, root, "notebook_rate", as_of)
+    rows = rows.withColumn("day", F.dayofmonth("date"))
+    return _medal_cube(rows, ["model_name", "unit_no"], "day").select(
+        "hall_id", "model_name", "unit_no", "day", "is_total_row", "is_total_col", "medal_rate")
+
+
 def threshold_hits(spark: SparkSession, root: str, as_of=AS_OF, target: float = 1.05) -> DataFrame:
     """Cells of the unit rate report at or above ``target``, counted per unit row
     (total column excluded) and per day column (total row excluded)."""
@@ -67,7 +77,7 @@ def threshold_hits(spark: SparkSession, root: str, as_of=AS_OF, target: float =
         .agg(F.coalesce(F.sum(hit), F.lit(0)).alias("hits")) \
         .select("hall_id", F.lit("day").alias("kind"), F.lit(None).cast("string").alias("area"),
                 F.lit(None).cast("long").alias("unit_no"), "day", "hits")
-    return per_unit.unionByName(per_day).withColumn("hits", F.col("hits").cast("long"))
+    return stack_reports(per_unit, per_day).withColumn("hits", F.col("hits").cast("long"))
 
 
 def day_detail(spark: SparkSession, root: str, as_of=AS_OF, d: int = 9) -> DataFrame:
@@ -130,12 +140,12 @@ def model_rate_wide(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """The model-by-day report pivoted: one row per hall and model (plus the hall's total
     row), columns day_1..day_31 and total.  The pivot values are fixed, so the schema
     never depends on the data."""
-    long = model_day_rate(spark, root, as_of)
-    slot = F.when(F.col("is_total_col"), F.lit("total")).otherwise(F.concat(F.lit("day_"), F.col("day")))
-    names = [f"day_{i}" for i in range(1, 32)] + ["total"]
-    wide = long.withColumn("_slot", slot).groupBy("hall_id", "model_name", "is_total_row") \
-        .pivot("_slot", names).agg(F.first("medal_rate"))
-    return wide.select("hall_id", "model_name", "is_total_row", *[F.col(n).cast("double").alias(n) for n in names])
+    long = model_day_rate(spark, root, as_of).withColumn("day", F.concat(F.lit("day_"), F.col("day")))
+    days = [f"day_{i}" for i in range(1, 32)]
+    wide = to_wide(long, ["hall_id", "model_name", "is_total_row"], "day", days, ["medal_rate"])
+    return wide.select("hall_id", "model_name", "is_total_row",
+                       *[F.col(n).cast("double").alias(n) for n in sorted(days, key=lambda d: int(d[4:]))],
+                       F.col("total").cast("double").alias("total"))
 
 
 def hall_day_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -200,14 +210,16 @@ def event_day_lift(spark: SparkSession, root: str, digits=(1, 5)) -> DataFrame:
 
 
 def star_extract(spark: SparkSession, root: str, start="2024-12-31", end="2025-06-20",
-                 model_like: str = FAMILY, hall_id=None) -> DataFrame:
+                 model_like: str = FAMILY, hall_id=None, limit: int | None = None) -> DataFrame:
     """The warehouse query: results with hall and model names for a date range and model
-    substring (ASCII case ignored), ordered by hall, newest date, then unit."""
+    substring (ASCII case ignored), ordered by hall, newest date, then unit.  ``limit``
+    keeps the first rows of that order, for previews."""
     wh = warehouse(spark, root)
     rows = select_results(wh.unit_results, hall_id=hall_id, start=start, end=end)
     named = select_results(star_join(rows, wh.halls, wh.machine_models), model_like=model_like)
-    return named.select("hall_id", "hall_name", "model_name", "unit_no", "date", "game", "bb", "rb", "medals") \
+    ordered = named.select("hall_id", "hall_name", "model_name", "unit_no", "date", "game", "bb", "rb", "medals") \
         .orderBy("hall_id", F.col("date").desc(), "unit_no")
+    return ordered if limit is None else ordered.limit(limit)
 
 
 def extract_profile(spark: SparkSession, root: str, start="2024-12-31", end="2025-06-20") -> DataFrame:
