@@ -10,7 +10,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     splits than there are cores, before CPU-heavy per-row work (text parsing, posterior
     arrays).  A large input already has many splits and is returned unchanged, so the
     extra shuffle only ever touches small inputs.  An explicit partition count keeps
-    adaptive execution from folding the small input back into one task."""
+    adaptive execution from folding the small input back into one task.
+
+    Apply it to a scan (optionally filtered or projected), never above a shuffle: counting
+    the splits of a plan with an exchange would make adaptive execution run that stage."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -106,28 +106,29 @@ def binomial_quantiles_frame(n: np.ndarray, p: np.ndarray, probs: np.ndarray) ->
 
 def binomial_intervals(pairs: DataFrame, levels=LEVELS) -> DataFrame:
     """Central binomial count ranges at each level for rows (model_name, game, kind,
-    setting, odds): low/high = smallest k with CDF >= (1-c)/2 and >= (1+c)/2."""
+    setting, odds): low/high = smallest k with CDF >= (1-c)/2 and >= (1+c)/2.
+
+    The NumPy kernel returns the lower and upper quantiles of every level as two arrays per
+    row; the levels are exploded back in Spark."""
     probs = np.array([(1.0 - c) / 2.0 for c in levels] + [(1.0 + c) / 2.0 for c in levels])
     m = len(levels)
     schema = T.StructType(pairs.schema.fields + [
-        T.StructField("level", T.DoubleType()), T.StructField("low", T.LongType()),
-        T.StructField("high", T.LongType())])
+        T.StructField("_low", T.ArrayType(T.LongType())), T.StructField("_high", T.ArrayType(T.LongType()))])
 
     def quantiles(batches):
         for pdf in batches:
             q = binomial_quantiles_frame(pdf["game"].to_numpy(), 1.0 / pdf["odds"].to_numpy(dtype=np.float64), probs)
-            parts = []
-            for j, c in enumerate(levels):
-                part = pdf.copy()
-                part["level"] = float(c)
-                part["low"] = q[:, j]
-                part["high"] = q[:, m + j]
-                parts.append(part)
-            yield pd.concat(parts, ignore_index=True) if parts else pdf.iloc[0:0]
+            pdf["_low"] = list(q[:, :m])
+            pdf["_high"] = list(q[:, m:])
+            yield pdf
 
     valid = pairs.filter((F.col("odds") > 1.0) & (F.col("game") > 0))
     out = valid.mapInPandas(quantiles, schema)
-    return out.withColumns({
+    levels_col = F.array(*[F.lit(float(c)) for c in levels])
+    exploded = out.select(*pairs.columns, F.posexplode(levels_col).alias("_i", "level"), "_low", "_high")
+    return exploded.select(
+        *pairs.columns, "level", F.col("_low")[F.col("_i")].alias("low"), F.col("_high")[F.col("_i")].alias("high")
+    ).withColumns({
         "low_odds": F.when(F.col("high") > 0, ratio(F.col("game"), F.col("high"))),
         "high_odds": F.when(F.col("low") > 0, ratio(F.col("game"), F.col("low"))),
     })
@@ -138,20 +139,24 @@ EXPECTED_SCHEMA = "model_name string, kind string, bucket bigint, k bigint, expe
 
 def binomial_mass_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     """For one (model, kind, bucket): sum over its unit-days of the Binomial(n, p_s) mass
-    at each k in 0..K, per setting.  Rows are (n, weight = unit-days with that n)."""
+    at each k in 0..K, per setting.  Rows are (n, weight = unit-days with that n).
+
+    ln pmf(k) for all k at once is ln pmf(0) plus a cumulative sum of the step terms, so
+    each setting is one (K+1) x len(n) matrix and one matrix-vector product."""
     key = pdf.iloc[0]
     top = int(pdf["top_k"].max())
     n = pdf["n"].to_numpy(dtype=np.float64)
     w = pdf["w"].to_numpy(dtype=np.float64)
+    k = np.arange(top, dtype=np.float64)[:, None]
     expected = np.zeros((top + 1, 6))
-    for s in range(6):
-        p = 1.0 / pdf[f"odds{s + 1}"].to_numpy(dtype=np.float64)
-        with np.errstate(divide="ignore"):
-            logpmf = n * np.log1p(-p)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        log_ratio = np.where(n[None, :] > k, np.log(np.maximum(n[None, :] - k, 1.0)) - np.log(k + 1.0), -np.inf)
+        for s in range(6):
+            p = 1.0 / pdf[f"odds{s + 1}"].to_numpy(dtype=np.float64)
             log_odds = np.log(p) - np.log1p(-p)
-        for k in range(top + 1):
-            expected[k, s] = float(np.dot(w, np.exp(logpmf)))
-            logpmf = _log_binomial_step(logpmf, n, k, log_odds)
+            first = n * np.log1p(-p)
+            logpmf = np.vstack([first[None, :], first[None, :] + np.cumsum(log_ratio + log_odds[None, :], axis=0)])
+            expected[:, s] = np.exp(logpmf) @ w
     return pd.DataFrame({
         "model_name": key["model_name"], "kind": key["kind"], "bucket": int(key["bucket"]),
         "k": np.arange(top + 1, dtype=np.int64), "expected": list(expected)})

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from .select import date_axis
 
-SERIES = ("hall_id", "area", "model_name", "unit_no")
+# A unit series.  Its area is a function of (hall, unit), so partitioning by these three
+# keys gives exactly the (hall, area, model, unit) series, and the area can be attached
+# after the windows, once the rows are spread over the shuffle partitions.
+SERIES = ("hall_id", "model_name", "unit_no")
 AXIS = ("hall_id", "model_name")
 PEERS = ("hall_id", "model_name", "date")
 

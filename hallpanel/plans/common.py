@@ -13,6 +13,7 @@ from ..sources.reference import load_setting_specs, spec_arrays
 from ..sources.warehouse import Warehouse
 
 AS_OF = dt.date(2025, 6, 20)
+ROW_KEY = ("hall_id", "unit_no", "date")
 
 
 def warehouse(spark: SparkSession, root, increments: str | None = None) -> Warehouse:
@@ -23,15 +24,20 @@ def warehouse(spark: SparkSession, root, increments: str | None = None) -> Wareh
     return Warehouse(spark, root, increments)
 
 
-def named_panel(wh: Warehouse) -> DataFrame:
+def named_panel(wh: Warehouse, spread_rows: bool = False) -> DataFrame:
     """unit_results of known halls and models with ``model_name`` (8 columns)."""
-    return panel(wh.unit_results, wh.halls, wh.machine_models)
+    from ..functions.layout import spread
+    facts = spread(wh.unit_results, *ROW_KEY) if spread_rows else wh.unit_results
+    return panel(facts, wh.halls, wh.machine_models)
 
 
-def results_with_names(wh: Warehouse) -> DataFrame:
-    """unit_results with ``model_name`` (inner join on the model catalogue only)."""
+def results_with_names(wh: Warehouse, spread_rows: bool = False) -> DataFrame:
+    """unit_results with ``model_name`` (inner join on the model catalogue only);
+    ``spread_rows`` spreads a small fact scan over the cores before CPU-heavy work."""
+    from ..functions.layout import spread
     from ..operators.select import with_model_name
-    return with_model_name(wh.unit_results, wh.machine_models)
+    facts = spread(wh.unit_results, *ROW_KEY) if spread_rows else wh.unit_results
+    return with_model_name(facts, wh.machine_models)
 
 
 def specs(wh: Warehouse) -> DataFrame:

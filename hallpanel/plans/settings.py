@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.layout import spread
 from ..functions.numeric import round_even
 from ..operators import distributions as dist
 from ..operators.features import (DEFAULT_CONSTANTS, bonus_rates, grape_estimates as grape_rows, grape_hits,
@@ -16,7 +15,6 @@ from ..sources.warehouse import Warehouse
 from .common import AS_OF, named_panel, results_with_names, specs, warehouse, with_area
 
 RATES = ("bb_rate", "rb_rate", "total_rate", "medal_rate", "grape_rate")
-ROW_KEY = ("hall_id", "unit_no", "date")
 
 
 def with_grape_rate(df: DataFrame, constants: DataFrame, cherry: str = "cherry_off", name: str = "grape_rate",
@@ -29,7 +27,7 @@ def with_grape_rate(df: DataFrame, constants: DataFrame, cherry: str = "cherry_o
 
 def scored_rows(wh: Warehouse, rows: DataFrame, cherry: str = "cherry_off") -> DataFrame:
     """Rows with bonus rates, the grape rate (0 when undefined) and the setting posterior."""
-    rated = with_grape_rate(bonus_rates(spread(rows, *ROW_KEY)), wh.payout_constants, cherry)
+    rated = with_grape_rate(bonus_rates(rows), wh.payout_constants, cherry)
     rated = rated.withColumn("grape_rate", F.coalesce("grape_rate", F.lit(0.0)))
     return posterior(with_spec(rated, specs(wh))).drop("spec")
 
@@ -46,7 +44,7 @@ def enrich(wh: Warehouse, rows: DataFrame, cherry: str = "cherry_off") -> DataFr
 def enriched_panel(spark: SparkSession, root: str) -> DataFrame:
     """Each result row with rates, grape rate, calendar parts, area and p_high."""
     wh = warehouse(spark, root)
-    out = enrich(wh, named_panel(wh))
+    out = enrich(wh, named_panel(wh, spread_rows=True))
     return out.select("hall_id", "model_name", "unit_no", "date", "game", "bb", "rb", "medals", *RATES[:-1],
                       "grape_rate", "month", "day", "weekday", "year", "last_digit", "unit_last", "area", "p_high")
 
@@ -60,13 +58,14 @@ def grape_estimates(spark: SparkSession, root: str) -> DataFrame:
 def setting_posterior(spark: SparkSession, root: str) -> DataFrame:
     """Posterior of settings 1..6 for every unit-day and the chance of setting 5 or 6."""
     wh = warehouse(spark, root)
-    return scored_rows(wh, results_with_names(wh)).select("hall_id", "unit_no", "date", "model_name", "probs", "p_high")
+    return scored_rows(wh, results_with_names(wh, spread_rows=True)).select(
+        "hall_id", "unit_no", "date", "model_name", "probs", "p_high")
 
 
 def smoothed_posterior(spark: SparkSession, root: str) -> DataFrame:
     """Floor-smoothed setting posterior per unit-day."""
     wh = warehouse(spark, root)
-    rows = with_spec(spread(results_with_names(wh), *ROW_KEY), specs(wh))
+    rows = with_spec(results_with_names(wh, spread_rows=True), specs(wh))
     return smoothed(rows, wh.payout_constants).select("hall_id", "unit_no", "date", "model_name", "probs", "p_high")
 
 
@@ -85,7 +84,7 @@ def high_setting_units(spark: SparkSession, root: str, threshold: float = 0.5) -
 def model_setting_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mean posterior over the scored unit-days of each hall, model and month."""
     wh = warehouse(spark, root)
-    post = scored_rows(wh, results_with_names(wh)).withColumn("month", F.date_format("date", "yyyy-MM"))
+    post = scored_rows(wh, results_with_names(wh, spread_rows=True)).withColumn("month", F.date_format("date", "yyyy-MM"))
     is_scored = F.exists("probs", lambda p: p != 0)
     agg = post.groupBy("hall_id", "model_name", "month").agg(
         F.count("*").alias("unit_days"),

@@ -71,7 +71,7 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     Each line is CSV-parsed once, inside the array that is then exploded, so the parsed
     fields reach the typed columns as plain values rather than a re-evaluated parse.
     """
-    bodies = spread(files.select("file_name", "arrived_at", "body").distinct(), "file_name")
+    bodies = spread(files.select("file_name", "arrived_at", "body"), "file_name").distinct()
     lines = F.split(F.regexp_replace("body", "^\ufeff", ""), "\r?\n")
     parsed = bodies.select("file_name", "arrived_at", F.transform(
         lines, lambda ln: F.struct(ln.alias("line"), csv_fields(ln).alias("fields"))).alias("lines"))

@@ -99,3 +99,36 @@ def test_binomial_quantiles_match_direct_sums():
     got = binomial_quantiles_frame(n, p, probs)
     for i in range(len(n)):
         assert list(got[i]) == [exact_quantile(int(n[i]), float(p[i]), q) for q in probs]
+
+
+def test_bonus_count_distribution_matches_direct_sums(spark, sf001):
+    from collections import Counter
+
+    from hallpanel.plans.settings import bonus_count_distribution
+    from hallpanel.sources.reference import load_setting_specs
+
+    out = bonus_count_distribution(spark, sf001)
+    specs = {}
+    for r in load_setting_specs(spark.read.parquet(f"{sf001}/setting_specs.parquet"),
+                                spark.read.parquet(f"{sf001}/payout_constants.parquet")).collect():
+        specs.setdefault(r["model_name"], {})[r["setting"]] = r
+    models = {r["model_id"]: r["name"] for r in spark.read.parquet(f"{sf001}/machine_models.parquet").collect()}
+    rows = [(models[r["model_id"]], r["game"], r["bb"], r["rb"])
+            for r in spark.read.parquet(f"{sf001}/unit_results.parquet").collect()
+            if r["game"] is not None and r["game"] >= 1000 and models.get(r["model_id"]) in specs]
+    got = {(r["model_name"], r["kind"], r["bucket"], r["k"]): r for r in out.collect()}
+    for model, kind, bucket in sorted({k[:3] for k in got})[:6]:
+        members = [(g, rb if kind == "rb" else bb + rb) for m, g, bb, rb in rows
+                   if m == model and g // 1000 * 1000 == bucket and rb is not None]
+        observed = Counter(c for _, c in members)
+        for k in (0, 3, 10, 25):
+            if (model, kind, bucket, k) not in got:
+                continue
+            row = got[(model, kind, bucket, k)]
+            assert row["observed"] == observed.get(k, 0)
+            for s in range(6):
+                odds = specs[model][s + 1]["rb_odds" if kind == "rb" else "total_odds"]
+                p = 1.0 / odds
+                want = sum(math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+                                    + k * math.log(p) + (n - k) * math.log1p(-p)) for n, _ in members if n >= k)
+                assert math.isclose(row["expected"][s], want, rel_tol=1e-9, abs_tol=1e-12)
