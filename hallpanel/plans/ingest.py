@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import ingest as ing
 from ..operators.select import with_model_name
 from ..session import run_dir
-from ..sources.snapshots import parse_file_names as split_names, parse_snapshots as parse_bodies
+from ..sources.snapshots import parse_file_names as split_names, parse_snapshots as parse_bodies, read_snapshot_folder
 from ..sources.warehouse import Warehouse
 from .common import warehouse
 
@@ -97,13 +97,22 @@ def ingest_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return ing.ingest_conflicts(stage(wh), with_model_name(wh.unit_results, wh.machine_models))
 
 
-def loaded_rows(wh: Warehouse, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame, ing.Batch]:
-    """(rows to insert with model ids, the model dimension after the upsert, the batch)."""
-    batch = stage(wh, files)
+def loaded_rows(wh: Warehouse, batch: ing.Batch) -> tuple[DataFrame, DataFrame]:
+    """(rows to insert with model ids, the model dimension after the upsert)."""
     models = ing.upsert_models(wh.machine_models, model_candidates(batch))
     ids = F.broadcast(models.select(F.col("name").alias("model_name"), "model_id", "is_new"))
     rows = ing.new_rows(batch, wh.unit_results).join(ids, "model_name", "left")
-    return rows, models, batch
+    return rows, models
+
+
+def staged_batch(wh: Warehouse, files: DataFrame | None, folder: str) -> ing.Batch:
+    """Parse and resolve the inbox once and keep the result as tables in ``folder``, so the
+    load's several writes read the staged lines instead of parsing the bodies again."""
+    batch = stage(wh, files)
+    batch.lines.write.parquet(f"{folder}/lines")
+    batch.arrivals.write.parquet(f"{folder}/arrivals")
+    spark = wh.spark
+    return ing.Batch(arrivals=spark.read.parquet(f"{folder}/arrivals"), lines=spark.read.parquet(f"{folder}/lines"))
 
 
 def load_inbox(wh: Warehouse, files: DataFrame | None = None, loaded_at=None) -> DataFrame:
@@ -115,10 +124,11 @@ def load_inbox(wh: Warehouse, files: DataFrame | None = None, loaded_at=None) ->
     """
     spark = wh.spark
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows, models, batch = loaded_rows(wh, files)
-    batch_dir = run_dir(spark, "inbox-batch")
-    rows.write.parquet(batch_dir)
-    staged = spark.read.parquet(batch_dir)
+    folder = run_dir(spark, "inbox-batch")
+    batch = staged_batch(wh, files, folder)
+    rows, models = loaded_rows(wh, batch)
+    rows.write.parquet(f"{folder}/inserted")
+    staged = spark.read.parquet(f"{folder}/inserted")
     new_models = models.filter("is_new").select("model_id", "name")
     wh.append("machine_models", new_models)
     first_id = ing.next_id(wh.unit_results, "result_id")
@@ -144,10 +154,17 @@ def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return load_inbox(wh)
 
 
+def load_snapshot_folder(spark: SparkSession, folder: str, root, increments: str | None = None) -> DataFrame:
+    """Batch-load a folder of raw snapshot CSV files (names and arrival times from the file
+    metadata) into the warehouse at ``root`` and return the inserted rows."""
+    wh = root if isinstance(root, Warehouse) else Warehouse(spark, root, increments or run_dir(spark, "warehouse"))
+    return load_inbox(wh, read_snapshot_folder(spark, folder))
+
+
 def refresh_touched_halls(spark: SparkSession, root: str) -> DataFrame:
     """Hall-months that received new rows in the inbox load, flagging old backfills."""
     wh = warehouse(spark, root)
-    rows, _, _ = loaded_rows(wh)
+    rows, _ = loaded_rows(wh, stage(wh))
     return touched_months(rows)
 
 

@@ -10,7 +10,7 @@ from ..operators import distributions as dist
 from ..operators.features import (DEFAULT_CONSTANTS, bonus_rates, grape_estimates as grape_rows, grape_hits,
                                   grape_rate, with_calendar, with_constants)
 from ..operators.inference import setting_posterior as posterior, smoothed_posterior as smoothed, with_spec
-from ..operators.select import event_days, family, in_window, keep_active, with_model_name
+from ..operators.select import date_axis, event_days, family, in_window, keep_active
 from ..sources.warehouse import Warehouse
 from .common import AS_OF, named_panel, results_with_names, specs, warehouse, with_area
 
@@ -73,9 +73,9 @@ def high_setting_units(spark: SparkSession, root: str, threshold: float = 0.5) -
     """On each hall-model's newest date, units with p_high >= threshold, ranked."""
     wh = warehouse(spark, root)
     rows = results_with_names(wh)
-    newest = keep_active(rows, nth=1).join(
-        rows.groupBy("hall_id", "model_name").agg(F.max("date").alias("date")), ["hall_id", "model_name", "date"])
-    scored = scored_rows(wh, newest).filter(F.col("p_high") >= F.lit(threshold))
+    newest = date_axis(rows).filter(F.col("idx_desc") == 1).select("hall_id", "model_name", "date")
+    scored = scored_rows(wh, rows.join(newest, ["hall_id", "model_name", "date"])) \
+        .filter(F.col("p_high") >= F.lit(threshold))
     w = Window.partitionBy("hall_id", "model_name").orderBy(F.col("p_high").desc())
     return scored.withColumn("rank", F.rank().over(w).cast("int")).select(
         "hall_id", "model_name", "unit_no", "date", "game", "p_high", "rank")
@@ -135,12 +135,16 @@ def sigma_bands(spark: SparkSession, root: str, k: float = 2.0) -> DataFrame:
 
 
 def binomial_intervals(spark: SparkSession, root: str, levels=dist.LEVELS) -> DataFrame:
-    """Central binomial count ranges per distinct (model, game), kind, setting and level."""
+    """Central binomial count ranges per distinct (model, game), kind, setting and level.
+
+    The distinct (model, game) pairs are bounded by the catalogue and the largest game
+    count, not by the number of rows, so they are spread over a fixed number of tasks."""
     wh = warehouse(spark, root)
     games = results_with_names(wh).filter(F.col("game") > 0).select("model_name", "game").distinct()
     pairs = dist.kind_rows(with_spec(games, specs(wh)).filter(F.col("spec").isNotNull())
                            .withColumns({"bb": F.lit(None).cast("long"), "rb": F.lit(None).cast("long")}))
-    pairs = pairs.select("model_name", "game", "kind", "setting", "odds")
+    pairs = pairs.select("model_name", "game", "kind", "setting", "odds") \
+        .repartition(spark.sparkContext.defaultParallelism, "model_name", "game")
     return dist.binomial_intervals(pairs, levels).select(
         "model_name", "game", "kind", "setting", "level", "low", "high", "low_odds", "high_odds")
 

@@ -30,6 +30,27 @@ COUNTERS = ("game", "medals", "bb", "rb")
 CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
 
 
+def decoded_file_name(encoded) -> F.Column:
+    """The file name from ``_metadata.file_name``, which is percent-encoded but leaves '+'
+    as it is; '+' is protected first so that decoding does not turn it into a space."""
+    return F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def folder_arrivals(raw: DataFrame) -> DataFrame:
+    """(file_name, arrived_at, body) from a whole-text read of snapshot CSV files; the
+    arrival time is the file's modification time."""
+    return raw.select(decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
+                      F.col("_metadata.file_modification_time").alias("arrived_at"),
+                      F.col("value").alias("body"))
+
+
+def read_snapshot_folder(spark, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Every snapshot CSV file in ``folder`` as one inbox row, read as whole text so that the
+    header of each file binds its own columns."""
+    raw = spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
+    return folder_arrivals(raw)
+
+
 def parse_file_names(files: DataFrame) -> DataFrame:
     """One row per distinct file name: prefecture, hall name and date, or nulls and
     ``valid`` false when the name does not follow the convention or the date is not real."""
