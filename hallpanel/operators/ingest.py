@@ -76,25 +76,36 @@ def stage_inbox(files: DataFrame, halls: DataFrame, prefectures: DataFrame, alia
     return Batch(arrivals=arrivals, lines=staged)
 
 
-def existing_keys(results: DataFrame, keys: DataFrame) -> DataFrame:
+def existing_keys(results: DataFrame, keys: DataFrame, date_range=None) -> DataFrame:
     """The warehouse keys among ``keys``: a semi join that only scans the key columns of
-    the facts; the (small) batch side is broadcast when Spark's size check allows."""
-    return results.select(*KEY).join(keys.select(*KEY).distinct(), KEY, "left_semi")
+    the facts; the (small) batch side is broadcast when Spark's size check allows.  With
+    ``date_range`` (the batch's first and last date) the filter reaches the scan, so row
+    groups and month partitions outside the batch's dates are skipped."""
+    facts = results.select(*KEY)
+    if date_range is not None:
+        facts = facts.filter(F.col("date").between(F.lit(date_range[0]), F.lit(date_range[1])))
+    return facts.join(keys.select(*KEY).distinct(), KEY, "left_semi")
 
 
-def classify_lines(batch: Batch, results: DataFrame) -> DataFrame:
+def classify_lines(batch: Batch, results: DataFrame, date_range=None) -> DataFrame:
     """Loaded batch lines with ``outcome``: inserted, skipped_existing or skipped_repeat."""
     lines = batch.loaded_lines
-    known = existing_keys(results, lines).withColumn("_existing", F.lit(True))
+    known = existing_keys(results, lines, date_range).withColumn("_existing", F.lit(True))
     marked = lines.join(known, KEY, "left")
     outcome = F.when(F.col("_existing").isNotNull(), "skipped_existing") \
         .when(F.col("line_rank") == 1, "inserted").otherwise("skipped_repeat")
     return marked.withColumn("outcome", outcome).drop("_existing")
 
 
-def new_rows(batch: Batch, results: DataFrame) -> DataFrame:
+def new_rows(batch: Batch, results: DataFrame, date_range=None) -> DataFrame:
     """The lines that become warehouse rows: first line of each key not yet stored."""
-    return classify_lines(batch, results).filter(F.col("outcome") == "inserted")
+    return classify_lines(batch, results, date_range).filter(F.col("outcome") == "inserted")
+
+
+def date_range(batch: Batch):
+    """(first, last) date of the loading files, a single row brought to the driver."""
+    row = batch.arrivals.filter("loaded").agg(F.min("date"), F.max("date")).first()
+    return None if row[0] is None else (row[0], row[1])
 
 
 def ingest_audit(batch: Batch, results: DataFrame) -> DataFrame:

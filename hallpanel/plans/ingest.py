@@ -97,11 +97,11 @@ def ingest_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return ing.ingest_conflicts(stage(wh), with_model_name(wh.unit_results, wh.machine_models))
 
 
-def loaded_rows(wh: Warehouse, batch: ing.Batch) -> tuple[DataFrame, DataFrame]:
+def loaded_rows(wh: Warehouse, batch: ing.Batch, date_range=None) -> tuple[DataFrame, DataFrame]:
     """(rows to insert with model ids, the model dimension after the upsert)."""
     models = ing.upsert_models(wh.machine_models, model_candidates(batch))
     ids = F.broadcast(models.select(F.col("name").alias("model_name"), "model_id", "is_new"))
-    rows = ing.new_rows(batch, wh.unit_results).join(ids, "model_name", "left")
+    rows = ing.new_rows(batch, wh.unit_results, date_range).join(ids, "model_name", "left")
     return rows, models
 
 
@@ -126,7 +126,7 @@ def load_inbox(wh: Warehouse, files: DataFrame | None = None, loaded_at=None) ->
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     folder = run_dir(spark, "inbox-batch")
     batch = staged_batch(wh, files, folder)
-    rows, models = loaded_rows(wh, batch)
+    rows, models = loaded_rows(wh, batch, ing.date_range(batch))
     rows.write.parquet(f"{folder}/inserted")
     staged = spark.read.parquet(f"{folder}/inserted")
     new_models = models.filter("is_new").select("model_id", "name")

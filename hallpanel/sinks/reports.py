@@ -6,17 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import as_date
+from ..session import run_dir
+from ..sources.warehouse import read_optional
 
 
-def publish_report(report: DataFrame, location: str, as_of, partition: str = "hall_id") -> None:
+# Halls are hashed into this many partition folders, so the number of folders stays fixed
+# however many halls there are.
+HALL_BUCKETS = 64
+
+
+def hall_bucket(key: str = "hall_id", buckets: int = HALL_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def publish_report(report: DataFrame, location: str, as_of, key: str = "hall_id",
+                   buckets: int = HALL_BUCKETS, staging: str | None = None) -> None:
     """Replace the published rows of every hall present in ``report`` and stamp them
     ``updated_on = as_of``; halls absent from it keep their rows and dates.
 
-    A dynamic partition overwrite keyed by hall: publishing the same report twice gives
-    the same table, and a later run replaces only the halls it contains."""
-    stamped = report.withColumn("updated_on", as_date(as_of))
-    stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition).parquet(location)
+    Halls are hashed into ``buckets`` partition folders.  Only the folders of halls in the
+    report are rewritten (dynamic partition overwrite); the other halls of those folders
+    are carried over, merged through a staging table because Spark cannot overwrite a path
+    it is reading.  Publishing the same report twice gives the same table."""
+    stamped = report.withColumn("updated_on", as_date(as_of)).withColumn("hall_bucket", hall_bucket(key, buckets))
+    spark = report.sparkSession
+    current = read_optional(spark, location)
+    if current is None:
+        stamped.write.mode("overwrite").partitionBy("hall_bucket").parquet(location)
+        return
+    touched = stamped.select("hall_bucket").distinct()
+    carried = current.join(touched, "hall_bucket", "left_semi") \
+        .join(stamped.select(key).distinct(), key, "left_anti").select(*stamped.columns)
+    staging = staging or run_dir(spark, "publish-staging")
+    stamped.unionByName(carried).write.mode("overwrite").partitionBy("hall_bucket").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("hall_bucket").parquet(location)
 
 
 def append_block(report: DataFrame, location: str, block_date, partition: str = "block_date") -> None:
@@ -33,7 +57,7 @@ PARTITION_TYPES = {"hall_id": "bigint", "block_date": "date"}
 
 def read_report(spark, location: str, columns: list[str]) -> DataFrame:
     """A published report with its columns in report order (partition columns last on disk)."""
-    df = spark.read.parquet(location)
+    df = spark.read.parquet(location).drop("hall_bucket")
     return df.select(*[F.col(c).cast(PARTITION_TYPES[c]).alias(c) if c in PARTITION_TYPES else c for c in columns])
 
 

@@ -99,3 +99,20 @@ def test_stream_equals_batch_across_restarts(spark, root, tmp_path):
     log = wh.appended("load_log")
     expected = [tuple(r[c] for c in LOADED_COLUMNS) for r in inserted]
     assert_same_rows(spark_rows(log, LOADED_COLUMNS), expected, "stream")
+
+
+def test_publish_replaces_only_the_published_halls(spark, tmp_path):
+    from hallpanel.sinks.reports import publish_report, read_report
+
+    location = str(tmp_path / "report")
+    first = spark.createDataFrame([(h, f"m{h}", 1.0) for h in range(1, 200)], "hall_id long, model_name string, v double")
+    publish_report(first, location, "2025-06-19")
+    publish_report(first, location, "2025-06-19")
+    again = read_report(spark, location, ["hall_id", "model_name", "v", "updated_on"])
+    assert again.count() == 199
+    update = spark.createDataFrame([(3, "m3", 2.0), (7, "x7", 5.0)], "hall_id long, model_name string, v double")
+    publish_report(update, location, "2025-06-20")
+    rows = {(r["hall_id"], r["model_name"]): (r["v"], str(r["updated_on"]))
+            for r in read_report(spark, location, ["hall_id", "model_name", "v", "updated_on"]).collect()}
+    assert len(rows) == 199 and rows[(3, "m3")] == (2.0, "2025-06-20") and rows[(7, "x7")] == (5.0, "2025-06-20")
+    assert (7, "m7") not in rows and rows[(8, "m8")] == (1.0, "2025-06-19")
