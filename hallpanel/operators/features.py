@@ -47,6 +47,15 @@ def bonus_rates(df: DataFrame) -> DataFrame:
     })
 
 
+def bonus_probabilities(df: DataFrame, digits: int = 6) -> DataFrame:
+    """The reciprocal form of the bonus rates: BB, RB and any-bonus counts per game."""
+    return df.withColumns({
+        "bb_prob": round_even(ratio("bb", "game"), digits),
+        "rb_prob": round_even(ratio("rb", "game"), digits),
+        "total_prob": round_even(ratio(F.col("bb") + F.col("rb"), "game"), digits),
+    })
+
+
 def with_calendar(df: DataFrame) -> DataFrame:
     parts = calendar_parts("date")
     return df.withColumns({**parts, "unit_last": F.substring(F.col("unit_no").cast("string"), -1, 1)})

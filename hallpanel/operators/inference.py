@@ -61,6 +61,19 @@ def high_setting_prob(probs: F.Column, settings=HIGH_SETTINGS) -> F.Column:
     return round_even(total, 2)
 
 
+def setting_likelihood(df: DataFrame, grape_rate_col: str = "grape_rate") -> DataFrame:
+    """Add ``loglik``: ln L(s) for settings 1..6, the Poisson log masses of RB, of all
+    bonuses and (when the grape rate is non-zero) of the grape count, with the factorial
+    terms included so the values are absolute."""
+    g = F.col("game").cast("double")
+    grape = F.col(grape_rate_col)
+    use_grape = grape.isNotNull() & (grape != 0)
+    rows = _with_count_terms(df, F.when(use_grape, round_even(ratio(g, grape), 0)))
+    rows = rows.withColumn("loglik", F.transform("spec", lambda s: _bonus_loglik(s) + F.when(
+        F.col("_k_grape").isNotNull(), _grape_loglik(s)).otherwise(F.lit(0.0))))
+    return _drop_work(rows)
+
+
 def setting_posterior(df: DataFrame, grape_rate_col: str = "grape_rate", min_games: int = MIN_GAMES) -> DataFrame:
     """Add ``probs`` (six probabilities, each rounded to 2 decimals) and ``p_high``.
 
@@ -71,12 +84,7 @@ def setting_posterior(df: DataFrame, grape_rate_col: str = "grape_rate", min_gam
 
     Each stage is its own column so that no array expression is evaluated twice.
     """
-    g = F.col("game").cast("double")
-    grape = F.col(grape_rate_col)
-    use_grape = grape.isNotNull() & (grape != 0)
-    rows = _with_count_terms(df, F.when(use_grape, round_even(ratio(g, grape), 0)))
-    rows = rows.withColumn("_ll", F.transform("spec", lambda s: _bonus_loglik(s) + F.when(
-        F.col("_k_grape").isNotNull(), _grape_loglik(s)).otherwise(F.lit(0.0))))
+    rows = setting_likelihood(df, grape_rate_col).withColumnRenamed("loglik", "_ll")
     rows = rows.withColumn("_best", F.array_max("_ll"))
     rows = rows.withColumn("_w", F.transform("_ll", lambda x: F.exp(x - F.col("_best"))))
     rows = rows.withColumn("_total", F.aggregate("_w", F.lit(0.0), lambda acc, x: acc + x))

@@ -131,13 +131,14 @@ def load_inbox(wh: Warehouse, files: DataFrame | None = None, loaded_at=None) ->
     staged = spark.read.parquet(f"{folder}/inserted")
     new_models = models.filter("is_new").select("model_id", "name")
     wh.append("machine_models", new_models)
-    first_id = ing.next_id(wh.unit_results, "result_id")
+    first_id = wh.next_id("unit_results", "result_id")
     results = staged.select(
         (F.lit(first_id) + F.monotonically_increasing_id()).alias("result_id"),
         "hall_id", "model_id", "unit_no", "date", "game", "bb", "rb", "medals",
         F.lit(stamp).cast("timestamp").alias("loaded_at"),
         F.date_format("date", "yyyy-MM").alias("month"))
     wh.append("unit_results", results, partition_by=["month"])
+    wh.record_ids("unit_results", "result_id", results)
     files = files if files is not None else wh.snapshot_files
     rejected = batch.arrivals.filter(~F.col("loaded")).join(files.distinct(), ["file_name", "arrived_at"]) \
         .select("file_name", "arrived_at", "reason", "body", F.lit(stamp).cast("timestamp").alias("quarantined_at"))

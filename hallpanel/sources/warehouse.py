@@ -83,6 +83,27 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.increments}/{name}")
 
+    def next_id(self, name: str, column: str) -> int:
+        """The first free id of ``name.column``.  Loads record the highest id they assign in
+        a small mark table beside the increments, so only the first load scans the base."""
+        mark = read_optional(self.spark, self._mark_path(name, column))
+        if mark is not None:
+            top = mark.agg(F.max("value")).first()[0]
+            if top is not None:
+                return int(top) + 1
+        top = self.table(name).agg(F.max(column)).first()[0]
+        return int(top or 0) + 1
+
+    def record_ids(self, name: str, column: str, assigned: DataFrame) -> None:
+        """Remember the highest id in ``assigned`` for the next load."""
+        top = assigned.agg(F.max(column).alias("value")).filter(F.col("value").isNotNull())
+        top.write.mode("append").parquet(self._mark_path(name, column))
+
+    def _mark_path(self, name: str, column: str) -> str:
+        if not self.increments:
+            raise ValueError("this warehouse has no increments folder")
+        return f"{self.increments}/_id_marks/{name}.{column}"
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -116,3 +116,13 @@ def test_publish_replaces_only_the_published_halls(spark, tmp_path):
             for r in read_report(spark, location, ["hall_id", "model_name", "v", "updated_on"]).collect()}
     assert len(rows) == 199 and rows[(3, "m3")] == (2.0, "2025-06-20") and rows[(7, "x7")] == (5.0, "2025-06-20")
     assert (7, "m7") not in rows and rows[(8, "m8")] == (1.0, "2025-06-19")
+
+
+def test_result_ids_stay_unique_across_loads(spark, sf001):
+    wh = Warehouse(spark, sf001, run_dir(spark, "test-ids"))
+    files = spark.read.parquet(f"{sf001}/snapshot_files.parquet")
+    cut = sorted(r["arrived_at"] for r in files.select("arrived_at").collect())[len(files.collect()) // 2]
+    load_inbox(wh, files.filter(F.col("arrived_at") < F.lit(cut)))
+    load_inbox(wh, files.filter(F.col("arrived_at") >= F.lit(cut)))
+    ids = wh.unit_results.select("result_id")
+    assert ids.count() == ids.distinct().count()
