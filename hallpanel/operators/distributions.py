@@ -108,33 +108,32 @@ def binomial_intervals(pairs: DataFrame, levels=LEVELS) -> DataFrame:
     """Central binomial count ranges at each level for rows (model_name, game, kind,
     setting, odds): low/high = smallest k with CDF >= (1-c)/2 and >= (1+c)/2.
 
-    The NumPy kernel returns the lower and upper quantiles of every level as two arrays per
-    row; the levels are exploded back in Spark."""
+    The NumPy kernel returns every level's lower and upper quantile as plain long columns
+    (cheap to move through Arrow); the levels are then exploded in Spark."""
     probs = np.array([(1.0 - c) / 2.0 for c in levels] + [(1.0 + c) / 2.0 for c in levels])
     m = len(levels)
-    schema = T.StructType(pairs.schema.fields + [
-        T.StructField("_low", T.ArrayType(T.LongType())), T.StructField("_high", T.ArrayType(T.LongType()))])
+    names = [f"_q{j}" for j in range(2 * m)]
+    schema = T.StructType(pairs.schema.fields + [T.StructField(n, T.LongType()) for n in names])
 
     def quantiles(batches):
         for pdf in batches:
             q = binomial_quantiles_frame(pdf["game"].to_numpy(), 1.0 / pdf["odds"].to_numpy(dtype=np.float64), probs)
-            pdf["_low"] = list(q[:, :m])
-            pdf["_high"] = list(q[:, m:])
-            yield pdf
+            yield pdf.assign(**{n: q[:, j] for j, n in enumerate(names)})
 
     valid = pairs.filter((F.col("odds") > 1.0) & (F.col("game") > 0))
     out = valid.mapInPandas(quantiles, schema)
-    levels_col = F.array(*[F.lit(float(c)) for c in levels])
-    exploded = out.select(*pairs.columns, F.posexplode(levels_col).alias("_i", "level"), "_low", "_high")
-    return exploded.select(
-        *pairs.columns, "level", F.col("_low")[F.col("_i")].alias("low"), F.col("_high")[F.col("_i")].alias("high")
-    ).withColumns({
+    per_level = F.explode(F.array(*[
+        F.struct(F.lit(float(c)).alias("level"), F.col(names[j]).alias("low"), F.col(names[m + j]).alias("high"))
+        for j, c in enumerate(levels)]))
+    exploded = out.select(*pairs.columns, per_level.alias("_l")).select(*pairs.columns, "_l.level", "_l.low", "_l.high")
+    return exploded.withColumns({
         "low_odds": F.when(F.col("high") > 0, ratio(F.col("game"), F.col("high"))),
         "high_odds": F.when(F.col("low") > 0, ratio(F.col("game"), F.col("low"))),
     })
 
 
-EXPECTED_SCHEMA = "model_name string, kind string, bucket bigint, k bigint, expected array<double>"
+EXPECTED_SCHEMA = ("model_name string, kind string, bucket bigint, k bigint, "
+                   + ", ".join(f"_e{s} double" for s in range(6)))
 
 
 def binomial_mass_sums(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -159,7 +158,7 @@ def binomial_mass_sums(pdf: pd.DataFrame) -> pd.DataFrame:
             expected[:, s] = np.exp(logpmf) @ w
     return pd.DataFrame({
         "model_name": key["model_name"], "kind": key["kind"], "bucket": int(key["bucket"]),
-        "k": np.arange(top + 1, dtype=np.int64), "expected": list(expected)})
+        "k": np.arange(top + 1, dtype=np.int64), **{f"_e{s}": expected[:, s] for s in range(6)}})
 
 
 def bonus_count_distribution(rows: DataFrame, bucket_width: int = 1000) -> DataFrame:
@@ -191,4 +190,5 @@ def bonus_count_distribution(rows: DataFrame, bucket_width: int = 1000) -> DataF
     expected = bound.select(*keys, "n", "w", "top_k", *odds_cols.keys()) \
         .groupBy(*keys).applyInPandas(binomial_mass_sums, EXPECTED_SCHEMA)
     joined = expected.join(observed, [*keys, "k"], "full_outer")
-    return joined.select(*keys, "k", F.coalesce("observed", F.lit(0)).cast("long").alias("observed"), "expected")
+    return joined.select(*keys, "k", F.coalesce("observed", F.lit(0)).cast("long").alias("observed"),
+                         F.array(*[F.col(f"_e{s}") for s in range(6)]).alias("expected"))

@@ -61,16 +61,18 @@ def high_setting_prob(probs: F.Column, settings=HIGH_SETTINGS) -> F.Column:
     return round_even(total, 2)
 
 
-def setting_likelihood(df: DataFrame, grape_rate_col: str = "grape_rate") -> DataFrame:
+def setting_likelihood(df: DataFrame, grape_rate_col: str = "grape_rate", only=None) -> DataFrame:
     """Add ``loglik``: ln L(s) for settings 1..6, the Poisson log masses of RB, of all
     bonuses and (when the grape rate is non-zero) of the grape count, with the factorial
-    terms included so the values are absolute."""
+    terms included so the values are absolute.  With ``only`` (a condition), rows that
+    fail it get a null array and skip the per-setting work."""
     g = F.col("game").cast("double")
     grape = F.col(grape_rate_col)
     use_grape = grape.isNotNull() & (grape != 0)
     rows = _with_count_terms(df, F.when(use_grape, round_even(ratio(g, grape), 0)))
-    rows = rows.withColumn("loglik", F.transform("spec", lambda s: _bonus_loglik(s) + F.when(
-        F.col("_k_grape").isNotNull(), _grape_loglik(s)).otherwise(F.lit(0.0))))
+    lls = F.transform("spec", lambda s: _bonus_loglik(s) + F.when(
+        F.col("_k_grape").isNotNull(), _grape_loglik(s)).otherwise(F.lit(0.0)))
+    rows = rows.withColumn("loglik", lls if only is None else F.when(only, lls))
     return _drop_work(rows)
 
 
@@ -82,16 +84,17 @@ def setting_posterior(df: DataFrame, grape_rate_col: str = "grape_rate", min_gam
     when the grape rate is non-zero], uniform prior.  All six are 0 below ``min_games``,
     without a spec, or when every L(s) underflows to 0 in double precision.
 
-    Each stage is its own column so that no array expression is evaluated twice.
+    Each stage is its own column so that no array expression is evaluated twice, and rows
+    that cannot be scored skip the array work altogether.
     """
-    rows = setting_likelihood(df, grape_rate_col).withColumnRenamed("loglik", "_ll")
+    scored = F.col("game").isNotNull() & (F.col("game") >= min_games) & F.col("spec").isNotNull()
+    rows = setting_likelihood(df, grape_rate_col, only=scored).withColumnRenamed("loglik", "_ll")
     rows = rows.withColumn("_best", F.array_max("_ll"))
     rows = rows.withColumn("_w", F.transform("_ll", lambda x: F.exp(x - F.col("_best"))))
     rows = rows.withColumn("_total", F.aggregate("_w", F.lit(0.0), lambda acc, x: acc + x))
-    scored = F.col("game").isNotNull() & (F.col("game") >= min_games) & F.col("spec").isNotNull()
     underflow = F.col("_best").isNull() | (F.exp(F.col("_best")) == 0.0)
     probs = F.transform("_w", lambda w: round_even(w / F.col("_total"), 2))
-    rows = rows.withColumn("probs", F.when(scored & ~underflow, probs).otherwise(_zeros()))
+    rows = rows.withColumn("probs", F.when(F.col("_ll").isNotNull() & ~underflow, probs).otherwise(_zeros()))
     return _drop_work(rows.withColumn("p_high", high_setting_prob(F.col("probs"))))
 
 
@@ -106,11 +109,11 @@ def smoothed_posterior(df: DataFrame, constants: DataFrame, min_games: int = MIN
     hits = grape_hits("cherry_off")
     grape_count = round_even(ratio(g, grape_rate(hits)), 0)
     rows = _with_count_terms(rows, F.when(hits.isNotNull() & (hits != 0), grape_count))
-    rows = rows.withColumn("_l", F.transform("spec", lambda s: F.exp(_bonus_loglik(s) + F.when(
-        F.col("_k_grape").isNotNull(), _grape_loglik(s)).otherwise(F.lit(0.0))) + F.lit(eps)))
+    scored = (F.col("game") >= min_games) & F.col("spec").isNotNull()
+    rows = rows.withColumn("_l", F.when(scored, F.transform("spec", lambda s: F.exp(_bonus_loglik(s) + F.when(
+        F.col("_k_grape").isNotNull(), _grape_loglik(s)).otherwise(F.lit(0.0))) + F.lit(eps))))
     rows = rows.withColumn("_total", F.aggregate("_l", F.lit(0.0), lambda acc, x: acc + x))
     probs = F.transform("_l", lambda x: x / F.col("_total"))
-    scored = (F.col("game") >= min_games) & F.col("spec").isNotNull()
     result = F.when(F.col("game").isNull(), F.lit(None).cast("array<double>")) \
         .when(scored, probs).otherwise(_zeros())
     rows = rows.withColumn("probs", result)

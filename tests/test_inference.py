@@ -132,3 +132,22 @@ def test_bonus_count_distribution_matches_direct_sums(spark, sf001):
                 want = sum(math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
                                     + k * math.log(p) + (n - k) * math.log1p(-p)) for n, _ in members if n >= k)
                 assert math.isclose(row["expected"][s], want, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_binomial_intervals_query_rows(spark, sf001):
+    from hallpanel.plans.settings import binomial_intervals
+
+    rows = binomial_intervals(spark, sf001).orderBy("model_name", "game", "kind", "setting", "level").limit(400)
+    from hallpanel.sources.reference import load_setting_specs
+
+    flat = load_setting_specs(spark.read.parquet(f"{sf001}/setting_specs.parquet"),
+                              spark.read.parquet(f"{sf001}/payout_constants.parquet"))
+    specs = {(r["model_name"], r["setting"]): r for r in flat.collect()}
+    seen = 0
+    for r in rows.collect():
+        odds = specs[(r["model_name"], r["setting"])][f"{r['kind']}_odds"]
+        n, p, c = r["game"], 1.0 / odds, r["level"]
+        assert r["low"] == exact_quantile(n, p, (1 - c) / 2) and r["high"] == exact_quantile(n, p, (1 + c) / 2)
+        assert r["low_odds"] == (n / r["high"] if r["high"] > 0 else None)
+        seen += 1
+    assert seen == 400
