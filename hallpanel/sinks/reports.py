@@ -39,7 +39,8 @@ def publish_report(report: DataFrame, location: str, as_of, key: str = "hall_id"
         .join(stamped.select(key).distinct(), key, "left_anti").select(*stamped.columns)
     staging = staging or run_dir(spark, "publish-staging")
     stamped.unionByName(carried).write.mode("overwrite").partitionBy("hall_bucket").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    merged = spark.read.schema(stamped.schema).parquet(staging)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("hall_bucket").parquet(location)
 
 
