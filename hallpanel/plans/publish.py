@@ -4,13 +4,12 @@ analyst workbook."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sinks.reports import append_block, publish_report as publish, read_report, report_index
 from ..sources.warehouse import Warehouse
 from . import history, reports, settings
-from .common import AS_OF, warehouse
+from .common import AS_OF
 from .ingest import load_inbox, touched_months
 
 REPORT_COLUMNS = ["hall_id", "model_name", "day", "is_total_row", "is_total_col", "medal_rate", "updated_on"]

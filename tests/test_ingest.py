@@ -105,6 +105,7 @@ def test_publish_replaces_only_the_published_halls(spark, tmp_path):
     from hallpanel.sinks.reports import publish_report, read_report
 
     location = str(tmp_path / "report")
+    # A made-up report: one row per hall for 199 halls.
     first = spark.createDataFrame([(h, f"m{h}", 1.0) for h in range(1, 200)], "hall_id long, model_name string, v double")
     publish_report(first, location, "2025-06-19")
     publish_report(first, location, "2025-06-19")

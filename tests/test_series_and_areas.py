@@ -63,7 +63,7 @@ def test_area_edges_overlap_and_default(spark, tmp_path):
 
 
 def test_exact_threshold_is_a_hit(spark, tmp_path):
-    # (450 + 3 * 1000) / (3 * 1000) = 1.15; (150 + 3000) / 3000 = 1.05 exactly.
+    # Made-up rows: (150 + 3 * 1000) / (3 * 1000) = 1.05 exactly, (100 + 3000) / 3000 is below.
     rows = [(1, 1, 1001, dt.date(2025, 6, 10), 1000, 1, 1, 150), (1, 1, 1002, dt.date(2025, 6, 10), 1000, 1, 1, 100)]
     root = write_warehouse(spark, str(tmp_path), rows)
     hits = {(r["kind"], r["unit_no"], r["day"]): r["hits"] for r in reports.threshold_hits(spark, root).collect()}
