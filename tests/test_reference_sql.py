@@ -19,3 +19,15 @@ def test_query_matches_reference_sql(spark, request, which, name):
     expected, names = duck_rows(duck(root), SQL[name], df.columns)
     assert set(df.columns) <= set(names), f"{name}: columns {df.columns} vs {names}"
     assert_same_rows(spark_rows(df), expected, f"{name}@{which}")
+
+
+@pytest.mark.parametrize("name", ["replaced_units", "unit_gap_audit", "area_rule_audit", "assign_area",
+                                  "hall_last_digit_rate", "report_window"])
+def test_larger_tables_match_reference_sql(spark, name):
+    from .conftest import data_dir
+
+    root = str(data_dir() / "sf0.1")
+    df = QUERIES[name](spark, root)
+    expected, _ = duck_rows(duck(root), SQL[name], df.columns)
+    assert len(expected) > 0
+    assert_same_rows(spark_rows(df), expected, f"{name}@sf0.1")
