@@ -81,12 +81,9 @@ def _log_binomial_step(logpmf, n, k, log_odds):
     return logpmf + step
 
 
-def binomial_quantiles_frame(n: np.ndarray, p: np.ndarray, probs: np.ndarray) -> np.ndarray:
-    """Smallest k with Binomial(n, p) CDF(k) >= q, for each row and each q in ``probs``."""
-    n = n.astype(np.float64)
+def _quantiles_by_steps(n: np.ndarray, p: np.ndarray, probs: np.ndarray) -> np.ndarray:
+    """Smallest k with CDF(k) >= q by walking k upward; exact for any n and p."""
     out = np.full((len(n), len(probs)), -1, dtype=np.int64)
-    if len(n) == 0:
-        return out
     with np.errstate(divide="ignore"):
         logpmf = n * np.log1p(-p)
         log_odds = np.log(p) - np.log1p(-p)
@@ -104,6 +101,38 @@ def binomial_quantiles_frame(n: np.ndarray, p: np.ndarray, probs: np.ndarray) ->
     return out
 
 
+def binomial_quantiles_frame(n: np.ndarray, p: np.ndarray, probs: np.ndarray) -> np.ndarray:
+    """Smallest k with Binomial(n, p) CDF(k) >= q, for each row and each q in ``probs``.
+
+    The mass of k = 0..K-1 for the whole batch is one matrix: ln pmf(0) plus a cumulative
+    sum of the step terms (the same additions, in the same order, as walking k upward).
+    K covers the mean plus six standard deviations; rows whose CDF has not reached a
+    level by then are finished by the exact walk."""
+    n = n.astype(np.float64)
+    out = np.full((len(n), len(probs)), -1, dtype=np.int64)
+    if len(n) == 0:
+        return out
+    mean = n * p
+    top = int(min(n.max(), np.ceil((mean + 6.0 * np.sqrt(mean * (1.0 - p)) + 10.0).max()))) + 1
+    k = np.arange(top, dtype=np.float64)[None, :]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        log_odds = (np.log(p) - np.log1p(-p))[:, None]
+        first = (n * np.log1p(-p))[:, None]
+        steps = np.where(n[:, None] > k, np.log(np.maximum(n[:, None] - k, 1.0)) - np.log(k + 1.0) + log_odds,
+                         -np.inf)
+    logpmf = np.concatenate([first, first + np.cumsum(steps[:, :-1], axis=1)], axis=1)
+    cdf = np.cumsum(np.exp(logpmf), axis=1)
+    for j, q in enumerate(probs):
+        reached = cdf >= q
+        found = reached.any(axis=1)
+        out[found, j] = reached[found].argmax(axis=1)
+    # Beyond n the CDF is 1 up to rounding: a level still open there is closed at n.
+    open_rows = (out < 0).any(axis=1)
+    if open_rows.any():
+        out[open_rows] = _quantiles_by_steps(n[open_rows], p[open_rows], probs)
+    return out
+
+
 def binomial_intervals(pairs: DataFrame, levels=LEVELS) -> DataFrame:
     """Central binomial count ranges at each level for rows (model_name, game, kind,
     setting, odds): low/high = smallest k with CDF >= (1-c)/2 and >= (1+c)/2.
