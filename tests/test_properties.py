@@ -32,3 +32,17 @@ def test_daily_run_republishes_only_touched_halls(spark, sf001):
     # The inbox was loaded by the first run, so nothing is new and no hall is republished.
     assert {r["updated_on"].isoformat() for r in again.collect()} == {"2025-06-20"}
     assert spark.read.parquet(f"{out}/reports/model_rate").select(F.input_file_name()).distinct().count() == before
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    queries = (reports.model_day_rate, reports.weekday_rate, history.rolling_medal_sums)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [spark_rows(q(spark, sf001)) for q in queries]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = [spark_rows(q(spark, sf001)) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for q, a, b in zip(queries, utc, tokyo):
+        assert_same_rows(a, b, q.__name__)
