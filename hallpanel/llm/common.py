@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hallpanel.session import shared_dir
+
 # Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -15,6 +17,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the cluster's shared folder and read from there, which ends its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it.
 

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import checkpointed
+
 EDGE = "u long, v long"
 AT_ONCE = 500_000  # edges that one contraction looks at
 
@@ -47,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Large-star and small-star steps take turns until nothing changes.  They aggregate and join on
     single nodes, so a component of any size spreads over all tasks.
     """
-    edges = edges.where("u != v").mapInPandas(_contract, EDGE).distinct().checkpoint()
+    edges = checkpointed(edges.where("u != v").mapInPandas(_contract, EDGE).distinct())
     seen = None
     while True:
         # Large star: every node points its larger neighbours to the smallest node around it.
@@ -58,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array(
             F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        edges = small.select("e.*").where("u != v").distinct().checkpoint()
+        edges = checkpointed(small.select("e.*").where("u != v").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == seen:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))

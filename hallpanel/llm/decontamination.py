@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import bind, read_table
+from .common import bind, checkpointed, read_table
 
 WINDOW = 13
 RAREST = 2
@@ -123,7 +123,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     kept = [c for c in docs.columns if c not in ("n_words", "n_hit", "matches")]
     rows = with_key(docs.select(F.struct(*kept).alias("row"), "doc_id", "text")).drop("doc_id")
-    windows = corpus_windows(docs, benchmark_items(benchmark), window).checkpoint()
+    windows = checkpointed(corpus_windows(docs, benchmark_items(benchmark), window))
     terms = windows.select(F.explode(F.transform("anchors", lambda at: F.lower(F.get("words", at)))).alias("term")).distinct()
     starts = (phrase_starts(index_tokens(rows, terms), windows).groupBy("key")
               .agg(F.collect_list(F.struct("item_id", "words", "start")).alias("starts")))

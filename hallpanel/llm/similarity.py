@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table
+from .common import checkpointed, read_table
 from .components import connected_components
 from .packing import shared_tokens
 
@@ -167,7 +167,8 @@ def _link_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def similar_sets(docs: DataFrame) -> DataFrame:
     """``node, root``: components of the sets of ``docs (text)`` that are linked, keyed by ``set_key``."""
     n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = shared_tokens(docs, n_buckets, keyed_set, WordHashes, PERCENT).withColumnRenamed("n_tokens", "n_shingles").checkpoint()
+    shared = checkpointed(shared_tokens(docs, n_buckets, keyed_set, WordHashes, PERCENT)
+                          .withColumnRenamed("n_tokens", "n_shingles"))
 
     @F.pandas_udf("array<long>")
     def first_prefix(tokens: pd.Series, counts: pd.Series, sizes: pd.Series) -> pd.Series:
@@ -199,8 +200,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     group, the one with that id.  Texts without words link with nothing, so each has its own id and is kept.
     Null ids rank last; repeated rows are copies of one document.
     """
-    rows = with_sets(docs.select("doc_id", "text")).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), "n_shingles", "set_key").checkpoint()
+    rows = checkpointed(with_sets(docs.select("doc_id", "text")).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), "n_shingles", "set_key"))
     rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     firsts = rows.where("set_key is not null").groupBy("set_key").agg(F.min(rank).alias("first"))
     roots = firsts.join(similar_sets(docs), F.col("set_key") == F.col("node"), "left").select(

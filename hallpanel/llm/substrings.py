@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table
+from .common import checkpointed, read_table
 from .packing import packed, shared_tokens, unpacked
 from .similarity import mix
 
@@ -194,7 +194,7 @@ def remove_shared_substrings(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*kept).alias("row"), F.coalesce("doc_id", F.lit(LAST)).alias("id"), "text",
                        key("text").alias("text_key"))
     # Of equal texts only the one with the smallest id needs a search; it holds all that the others have.
-    firsts = rows.groupBy("text_key").agg(F.min("id").alias("first")).checkpoint()
+    firsts = checkpointed(rows.groupBy("text_key").agg(F.min("id").alias("first")))
     shared = shared_tokens(docs, n_buckets, keyed_anchors, dict).select(F.col("set_key").alias("text_key"), "tokens")
     searched = (rows.join(firsts, "text_key").where("id = first").join(shared, "text_key")
                 .select("first", "text", "tokens"))
