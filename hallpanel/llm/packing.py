@@ -6,13 +6,24 @@ single rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-TOKENS_AT_ONCE = 2_000_000  # tokens that a task packs into one set of rows
+TOKENS_AT_ONCE = 1_000_000  # tokens that a task packs into one set of rows
+BUCKETS_PER_TASK = 2        # the more, the less a task holds at once
+
+
+def bucket_count(spark: SparkSession) -> int:
+    return BUCKETS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for arrays of this kind several times faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][:len(values)]]
 
 
 def packed(buckets: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pd.DataFrame:
@@ -31,14 +42,14 @@ def unpacked(blobs: pd.Series, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(blobs), dtype)
 
 
-def shared_tokens(docs: DataFrame, n_buckets: int, tokens_of: Callable[[str | None, dict], tuple[int, np.ndarray]],
-                  new_cache: Callable[[], dict], percent: int = 0) -> DataFrame:
+def shared_tokens(docs: DataFrame, n_buckets: int, keyed_tokens: Callable[[Iterable], Iterator[tuple[int, np.ndarray]]],
+                  percent: int = 0) -> DataFrame:
     """``set_key, n_tokens, tokens, counts``: of each distinct set in ``docs (text)``, the tokens that other sets
     hold as well, and how many sets hold them.  Sets with less than ``percent`` of such tokens are left out.
 
-    ``tokens_of(text, cache)`` gives a set's key and its distinct 64-bit tokens."""
+    ``keyed_tokens`` gives a set's key and its distinct 64-bit tokens for each text."""
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache, held, size = new_cache(), {}, 0
+        held, size = {}, 0
 
         def flush():
             keys = np.fromiter(held, np.int64, len(held))
@@ -53,8 +64,7 @@ def shared_tokens(docs: DataFrame, n_buckets: int, tokens_of: Callable[[str | No
             return rows[["bucket", "tokens", "at", "keys", "sizes"]]
 
         for batch in batches:
-            for text in batch["text"]:
-                key, tokens = tokens_of(text, cache)
+            for key, tokens in keyed_tokens(batch["text"]):
                 if len(tokens) and key not in held:
                     held[key] = tokens
                     size += len(tokens)
@@ -72,7 +82,7 @@ def shared_tokens(docs: DataFrame, n_buckets: int, tokens_of: Callable[[str | No
             sizes.append(np.frombuffer(lengths, np.uint32)[places])
         tokens, keys, sizes = unpacked(rows["tokens"], np.uint64), np.concatenate(keys), np.concatenate(sizes)
         order = np.argsort(tokens)
-        same = tokens[order][1:] == tokens[order][:-1]
+        same = np.diff(tokens[order]) == 0
         order = order[np.r_[same, False] | np.r_[False, same]]  # most tokens stand in one set only
         order = order[np.lexsort((keys[order], tokens[order]))]
         tokens, keys, sizes = tokens[order], keys[order], sizes[order]
@@ -81,7 +91,8 @@ def shared_tokens(docs: DataFrame, n_buckets: int, tokens_of: Callable[[str | No
         _, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
         counts = counts[which] if len(tokens) else np.empty(0, np.int64)
         many = counts > 1
-        return packed((keys[many] % n_buckets).astype(np.int32), n_buckets, tokens=tokens[many],
+        by_set = max(1, n_buckets // BUCKETS_PER_TASK)  # what is shared is little, so each task takes one bucket
+        return packed((keys[many] % by_set).astype(np.int32), by_set, tokens=tokens[many],
                       counts=counts[many].astype(np.uint32), keys=keys[many], sizes=sizes[many])
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:

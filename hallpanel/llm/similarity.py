@@ -15,7 +15,7 @@ orders.  All orders put rare shingles first and break ties by different hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,23 +25,19 @@ from pyspark.sql import functions as F
 
 from .common import checkpointed, read_table
 from .components import connected_components
-from .packing import shared_tokens
+from .packing import bucket_count, distinct, shared_tokens
 
 WORDS = 5
 PERCENT = 75
 ORDER_SEEDS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-CACHED_WORDS = 200_000
+# Multipliers of the words in a shingle, and a random value for each byte; white space counts nothing.
+FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+BYTE_VALUES = np.where(WHITE, np.uint64(0), np.random.default_rng(6).integers(1, 1 << 63, 256, np.uint64))
+BYTES_AT_ONCE = 500_000     # text that is hashed together
 BLOCK_ROWS = 4096           # larger blocks are compared part by part
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def mix(values: np.ndarray, seed: int) -> np.ndarray:
     """Another pseudo-random order of 64-bit values for each seed."""
     x = values ^ np.uint64(seed)
@@ -50,19 +46,43 @@ def mix(values: np.ndarray, seed: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_set(text: str | None, hashes: dict[bytes, int]) -> np.ndarray:
-    """Sorted hashes of the distinct runs of five words; of all words together if there are fewer.
-
-    ``bytes.lower`` and ``bytes.split`` know ASCII letters and white space only, as intended."""
-    words = (text or "").encode(errors="surrogatepass").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    w = np.fromiter((hashes[x] for x in words), np.uint64, len(words))
-    size = min(WORDS, len(w))
-    total = np.full(len(w) - size + 1, size, np.uint64)
-    for k in range(size):
-        total = mix(total + w[k:len(w) - size + 1 + k], ORDER_SEEDS[0])
-    return np.unique(total)
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each word of lower-case ``data``; ASCII white space parts words."""
+    white = WHITE[data]
+    starts = np.flatnonzero(~white & np.r_[True, white[:-1]])
+    if not len(starts):
+        return starts, np.empty(0, np.uint64)
+    inside = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.r_[starts, len(data)]))
+    powers = np.cumprod(np.r_[np.uint64(1), np.full(int(inside.max()), ORDER_SEEDS[0], np.uint64)])
+    return starts, mix(np.add.reduceat(BYTE_VALUES[data[starts[0]:]] * powers[inside], starts - starts[0]), 1)
+
+
+def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """For each text, the sorted hashes of its distinct runs of five words; of all words together if there are fewer."""
+    held: list[bytes] = []
+    size = 0
+    for text in texts:
+        held.append((text or "").encode().lower())  # bytes.lower() changes ASCII letters only
+        size += len(held[-1])
+        if size > BYTES_AT_ONCE:
+            yield from _shingle_chunk(held)
+            held, size = [], 0
+    if held:
+        yield from _shingle_chunk(held)
+
+
+def _shingle_chunk(texts: list[bytes]) -> Iterator[np.ndarray]:
+    starts, words = word_hashes(np.frombuffer(b" ".join(texts) + b" ", np.uint8))
+    bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+    n = max(0, len(words) - WORDS + 1)
+    runs = mix(sum((words[k:n + k] * np.uint64(f) for k, f in enumerate(FACTORS)), np.zeros(n, np.uint64)), WORDS)
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        if b - a >= WORDS:
+            yield distinct(runs[a:b - WORDS + 1])
+        elif a == b:
+            yield np.empty(0, np.uint64)
+        else:
+            yield mix((words[a:b] * FACTORS[:b - a]).sum(keepdims=True), b - a)
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -70,20 +90,17 @@ def set_key(shingles: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64)))
 
 
-def keyed_set(text: str | None, hashes: dict[bytes, int]) -> tuple[int, np.ndarray]:
-    shingles = shingle_set(text, hashes)
-    return set_key(shingles), shingles
+def keyed_sets(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray]]:
+    return ((set_key(shingles), shingles) for shingles in shingle_sets(texts))
 
 
 def with_sets(docs: DataFrame) -> DataFrame:
     """Add ``n_shingles`` and ``set_key`` (null for a text without words)."""
     @F.pandas_udf("n_shingles long, set_key long")
     def sets(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in texts:
-            found = [shingle_set(text, hashes) for text in batch]
-            yield pd.DataFrame({"n_shingles": [len(s) for s in found],
-                                "set_key": pd.array([set_key(s) if len(s) else None for s in found], dtype="Int64")})
+            found = [(len(s), set_key(s) if len(s) else None) for s in shingle_sets(batch)]
+            yield pd.DataFrame({"n_shingles": [n for n, _ in found], "set_key": pd.array([k for _, k in found], dtype="Int64")})
 
     return docs.withColumn("__set", sets("text")).select(*docs.columns, "__set.*")
 
@@ -166,8 +183,8 @@ def _link_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def similar_sets(docs: DataFrame) -> DataFrame:
     """``node, root``: components of the sets of ``docs (text)`` that are linked, keyed by ``set_key``."""
-    n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = checkpointed(shared_tokens(docs, n_buckets, keyed_set, WordHashes, PERCENT)
+    n_buckets = bucket_count(docs.sparkSession)
+    shared = checkpointed(shared_tokens(docs, n_buckets, keyed_sets, PERCENT)
                           .withColumnRenamed("n_tokens", "n_shingles"))
 
     @F.pandas_udf("array<long>")
@@ -188,7 +205,7 @@ def similar_sets(docs: DataFrame) -> DataFrame:
     rows = (shared.join(blocks.join(parts, "block"), "set_key").withColumn("own", own).withColumn("other", other)
             .withColumn("part", F.least("own", "other") * F.col("n_parts") + F.greatest("own", "other")))
     links = (rows.select("block", "part", "set_key", "n_shingles", "tokens", "counts")
-             .repartition(n_buckets, "block", "part").sortWithinPartitions("block", "part")
+             .repartition("block", "part").sortWithinPartitions("block", "part")
              .mapInPandas(_link_blocks, "u long, v long"))
     return connected_components(links)
 

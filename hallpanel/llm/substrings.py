@@ -9,7 +9,7 @@ the length that they have in common, and stops at 50: suffixes without a border
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import checkpointed, read_table
-from .packing import packed, shared_tokens, unpacked
+from .packing import BUCKETS_PER_TASK, bucket_count, distinct, packed, shared_tokens, unpacked
 from .similarity import mix
 
 LENGTH = 50
@@ -45,9 +45,9 @@ def text_key(data: bytes) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(data)).astype(np.int64))
 
 
-def keyed_anchors(text: str | None, _: dict) -> tuple[int, np.ndarray]:
-    data = (text or "").encode()
-    return text_key(data), np.unique(anchors(data))
+def keyed_anchors(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray]]:
+    for data in ((text or "").encode() for text in texts):
+        yield text_key(data), distinct(anchors(data))
 
 
 def suffix_groups(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -163,7 +163,8 @@ def _find_runs(n_buckets: int):
                 settle(held)
                 held, size = [], 0
         key, start, stop = (np.concatenate(x) for x in zip(*out, strict=True)) if out else [np.empty(0, np.int64)] * 3
-        return packed((key % n_buckets).astype(np.int32), n_buckets, keys=key, start=start, stop=stop)
+        by_text = max(1, n_buckets // BUCKETS_PER_TASK)
+        return packed((key % by_text).astype(np.int32), by_text, keys=key, start=start, stop=stop)
     return find
 
 
@@ -188,14 +189,14 @@ def remove_shared_substrings(docs: DataFrame) -> DataFrame:
     such columns are replaced.  Null texts count as empty.  Null ids rank last; rows with equal ids are not cut for
     each other.
     """
-    n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = bucket_count(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("left", "removed")]
     key = F.pandas_udf(lambda texts: pd.Series([text_key((t or "").encode()) for t in texts], dtype="int64"), "long")
     rows = docs.select(F.struct(*kept).alias("row"), F.coalesce("doc_id", F.lit(LAST)).alias("id"), "text",
                        key("text").alias("text_key"))
     # Of equal texts only the one with the smallest id needs a search; it holds all that the others have.
     firsts = checkpointed(rows.groupBy("text_key").agg(F.min("id").alias("first")))
-    shared = shared_tokens(docs, n_buckets, keyed_anchors, dict).select(F.col("set_key").alias("text_key"), "tokens")
+    shared = shared_tokens(docs, n_buckets, keyed_anchors).select(F.col("set_key").alias("text_key"), "tokens")
     searched = (rows.join(firsts, "text_key").where("id = first").join(shared, "text_key")
                 .select("first", "text", "tokens"))
     runs = (searched.mapInPandas(_send_segments(n_buckets), "bucket int, anchor binary, keys binary, firsts binary, "
