@@ -17,6 +17,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 1,000 at a time from now on: Spark's default of 10,000 rows suits numbers, not
+    texts that can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the cluster's shared folder and read from there, which ends its lineage."""
     shared_dir(df.sparkSession)

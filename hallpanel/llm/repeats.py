@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import WORD, read_table
+from .common import WORD, read_table, small_batches
 
 SEPARATORS = {"line": "\n", "paragraph": "\n\n"}
 
@@ -26,6 +26,7 @@ def remove_repeats(docs: DataFrame, unit: str = "line") -> DataFrame:
     the original.  Null texts stay null.  Rows equal in id and text are one document and are cut
     alike; null ids rank last.
     """
+    small_batches(docs.sparkSession)
     separator = SEPARATORS[unit]
     kept = [c for c in docs.columns if c not in ("n_removed", "removed")]
     who = [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("__id"), F.md5("text").alias("__text")]

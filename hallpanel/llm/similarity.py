@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import checkpointed, read_table
+from .common import checkpointed, read_table, small_batches
 from .components import connected_components
 from .packing import bucket_count, distinct, shared_tokens
 
@@ -183,6 +183,7 @@ def _link_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def similar_sets(docs: DataFrame) -> DataFrame:
     """``node, root``: components of the sets of ``docs (text)`` that are linked, keyed by ``set_key``."""
+    small_batches(docs.sparkSession)
     n_buckets = bucket_count(docs.sparkSession)
     shared = checkpointed(shared_tokens(docs, n_buckets, keyed_sets, PERCENT)
                           .withColumnRenamed("n_tokens", "n_shingles"))
@@ -217,6 +218,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     group, the one with that id.  Texts without words link with nothing, so each has its own id and is kept.
     Null ids rank last; repeated rows are copies of one document.
     """
+    small_batches(docs.sparkSession)
     rows = checkpointed(with_sets(docs.select("doc_id", "text")).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), "n_shingles", "set_key"))
     rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import checkpointed, read_table
+from .common import checkpointed, read_table, small_batches
 from .packing import BUCKETS_PER_TASK, bucket_count, distinct, packed, shared_tokens, unpacked
 from .similarity import mix
 
@@ -189,6 +189,7 @@ def remove_shared_substrings(docs: DataFrame) -> DataFrame:
     such columns are replaced.  Null texts count as empty.  Null ids rank last; rows with equal ids are not cut for
     each other.
     """
+    small_batches(docs.sparkSession)
     n_buckets = bucket_count(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("left", "removed")]
     key = F.pandas_udf(lambda texts: pd.Series([text_key((t or "").encode()) for t in texts], dtype="int64"), "long")

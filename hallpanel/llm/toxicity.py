@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table
+from .common import read_table, small_batches
 
 # Cyrillic and Greek letters that look like Latin ones, then digits and signs used for letters.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁһαεικνορτυχ", "abekmhopctyxijsdhaeikvoptux", strict=True))
@@ -142,6 +142,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Fit on ``docs (doc_id, text)`` with ``labels (doc_id, toxic)``; rows without a label count for
     nothing.  At most ``TOXIC_ROWS`` toxic and ``CLEAN_ROWS`` clean labels are used, those with the
     smallest hashes, and one of each group of copies."""
+    small_batches(docs.sparkSession)
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").distinct()
     order = F.xxhash64(F.lit("lexicon"), "doc_id")
     chosen = known.where("toxic = 1").orderBy(order).limit(TOXIC_ROWS).unionAll(
@@ -159,6 +160,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7) ->
     Null and empty texts get the score of a text without hits; whole texts are matched, however
     long; columns of these names are replaced.
     """
+    small_batches(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("score", "predicted")]
 
     @F.pandas_udf("double")
