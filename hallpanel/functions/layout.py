@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` over the cluster's cores when it arrives in fewer
-    splits than there are cores, before CPU-heavy per-row work (text parsing, posterior
-    arrays).  A large input already has many splits and is returned unchanged, so the
-    extra shuffle only ever touches small inputs.  An explicit partition count keeps
-    adaptive execution from folding the small input back into one task.
-
-    Apply it to a scan (optionally filtered or projected), never above a shuffle: counting
-    the splits of a plan with an exchange would make adaptive execution run that stage."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    """Hash-partition ``df`` on ``keys`` before CPU-heavy parsing of long texts, which may arrive in a
+    few large splits.  The explicit count keeps adaptive execution from folding rows that are
+    few but slow to parse into one task."""
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, *keys)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from .numeric import col_
 
+# The ampersand comes last, so that an escaped reference is decoded once.
+REFERENCES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 # Leading and trailing white space, including the ideographic space U+3000.
 _EDGE_SPACE = r"^[\s　]+|[\s　]+$"
 
@@ -23,8 +25,12 @@ def clean_counter(c, drop: str = r"[,+\s]") -> Column:
 
 
 def strip_tags(c) -> Column:
-    """Inner text of an HTML fragment: tags removed, surrounding white space trimmed."""
-    return strip_space(F.regexp_replace(col_(c), r"<[^>]*>", ""))
+    """Inner text of an HTML fragment: tags removed, the usual character references decoded,
+    surrounding white space trimmed."""
+    text = F.regexp_replace(col_(c), r"<[^>]*>", "")
+    for reference, character in REFERENCES.items():
+        text = F.replace(text, F.lit(reference), F.lit(character))
+    return strip_space(text)
 
 
 def nonempty(c) -> Column:

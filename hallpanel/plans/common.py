@@ -5,15 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.areas import DEFAULT_AREA, assign_area
-from ..operators.select import panel
+from ..operators.select import panel, with_model_name
 from ..sources.reference import load_setting_specs, spec_arrays
 from ..sources.warehouse import Warehouse
 
 AS_OF = dt.date(2025, 6, 20)
-ROW_KEY = ("hall_id", "unit_no", "date")
 
 
 def warehouse(spark: SparkSession, root, increments: str | None = None) -> Warehouse:
@@ -24,20 +22,14 @@ def warehouse(spark: SparkSession, root, increments: str | None = None) -> Wareh
     return Warehouse(spark, root, increments)
 
 
-def named_panel(wh: Warehouse, spread_rows: bool = False) -> DataFrame:
+def named_panel(wh: Warehouse) -> DataFrame:
     """unit_results of known halls and models with ``model_name`` (8 columns)."""
-    from ..functions.layout import spread
-    facts = spread(wh.unit_results, *ROW_KEY) if spread_rows else wh.unit_results
-    return panel(facts, wh.halls, wh.machine_models)
+    return panel(wh.unit_results, wh.halls, wh.machine_models)
 
 
-def results_with_names(wh: Warehouse, spread_rows: bool = False) -> DataFrame:
-    """unit_results with ``model_name`` (inner join on the model catalogue only);
-    ``spread_rows`` spreads a small fact scan over the cores before CPU-heavy work."""
-    from ..functions.layout import spread
-    from ..operators.select import with_model_name
-    facts = spread(wh.unit_results, *ROW_KEY) if spread_rows else wh.unit_results
-    return with_model_name(facts, wh.machine_models)
+def results_with_names(wh: Warehouse) -> DataFrame:
+    """unit_results with ``model_name`` (inner join on the model catalogue only)."""
+    return with_model_name(wh.unit_results, wh.machine_models)
 
 
 def specs(wh: Warehouse) -> DataFrame:
@@ -46,13 +38,3 @@ def specs(wh: Warehouse) -> DataFrame:
 
 def with_area(wh: Warehouse, df: DataFrame, default: str = DEFAULT_AREA) -> DataFrame:
     return assign_area(df, wh.area_maps, default).drop("rule_order")
-
-
-def ordered(df: DataFrame, *cols) -> DataFrame:
-    """Sort for presentation (reports are read by people; the sort is the last step)."""
-    return df.orderBy(*cols)
-
-
-def f_date(value) -> F.Column:
-    from ..functions.calendar import as_date
-    return as_date(value)

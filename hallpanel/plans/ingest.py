@@ -16,6 +16,8 @@ from .common import warehouse
 
 LOADED_COLUMNS = ["hall_id", "unit_no", "date", "model_name", "model_id", "game", "bb", "rb", "medals",
                   "file_name", "line_no"]
+LOADED_SCHEMA = ("hall_id long, unit_no long, date date, model_name string, model_id long, game long, bb long, "
+                 "rb long, medals long, file_name string, line_no long")
 
 
 def stage(wh: Warehouse, files: DataFrame | None = None) -> ing.Batch:
@@ -132,18 +134,22 @@ def load_inbox(wh: Warehouse, files: DataFrame | None = None, loaded_at=None) ->
     new_models = models.filter("is_new").select("model_id", "name")
     wh.append("machine_models", new_models)
     first_id = wh.next_id("unit_results", "result_id")
-    results = staged.select(
+    staged.select(
         (F.lit(first_id) + F.monotonically_increasing_id()).alias("result_id"),
-        "hall_id", "model_id", "unit_no", "date", "game", "bb", "rb", "medals",
-        F.lit(stamp).cast("timestamp").alias("loaded_at"),
-        F.date_format("date", "yyyy-MM").alias("month"))
-    wh.append("unit_results", results, partition_by=["month"])
+        *LOADED_COLUMNS, F.lit(stamp).cast("timestamp").alias("loaded_at"),
+        F.date_format("date", "yyyy-MM").alias("month")).write.parquet(f"{folder}/results")
+    results = spark.read.parquet(f"{folder}/results")
+    # The ids are taken before any fact has them: a load that stops in between wastes ids but never
+    # repeats one.  The facts carry their file and line, so one write stores both rows and log.
     wh.record_ids("unit_results", "result_id", results)
+    wh.append("unit_results", results, partition_by=["month"])
     files = files if files is not None else wh.snapshot_files
     rejected = batch.arrivals.filter(~F.col("loaded")).join(files.distinct(), ["file_name", "arrived_at"]) \
         .select("file_name", "arrived_at", "reason", "body", F.lit(stamp).cast("timestamp").alias("quarantined_at"))
+    known = wh.appended("quarantine")
+    if known is not None:
+        rejected = rejected.join(known.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_anti")
     wh.append("quarantine", rejected)
-    wh.append("load_log", staged.select(*LOADED_COLUMNS, F.lit(stamp).cast("timestamp").alias("loaded_at")))
     return staged.select(*LOADED_COLUMNS)
 
 

@@ -44,7 +44,7 @@ def enrich(wh: Warehouse, rows: DataFrame, cherry: str = "cherry_off") -> DataFr
 def enriched_panel(spark: SparkSession, root: str) -> DataFrame:
     """Each result row with rates, grape rate, calendar parts, area and p_high."""
     wh = warehouse(spark, root)
-    out = enrich(wh, named_panel(wh, spread_rows=True))
+    out = enrich(wh, named_panel(wh))
     return out.select("hall_id", "model_name", "unit_no", "date", "game", "bb", "rb", "medals", *RATES[:-1],
                       "grape_rate", "month", "day", "weekday", "year", "last_digit", "unit_last", "area", "p_high")
 
@@ -58,14 +58,14 @@ def grape_estimates(spark: SparkSession, root: str) -> DataFrame:
 def setting_posterior(spark: SparkSession, root: str) -> DataFrame:
     """Posterior of settings 1..6 for every unit-day and the chance of setting 5 or 6."""
     wh = warehouse(spark, root)
-    return scored_rows(wh, results_with_names(wh, spread_rows=True)).select(
+    return scored_rows(wh, results_with_names(wh)).select(
         "hall_id", "unit_no", "date", "model_name", "probs", "p_high")
 
 
 def smoothed_posterior(spark: SparkSession, root: str) -> DataFrame:
     """Floor-smoothed setting posterior per unit-day."""
     wh = warehouse(spark, root)
-    rows = with_spec(results_with_names(wh, spread_rows=True), specs(wh))
+    rows = with_spec(results_with_names(wh), specs(wh))
     return smoothed(rows, wh.payout_constants).select("hall_id", "unit_no", "date", "model_name", "probs", "p_high")
 
 
@@ -84,7 +84,7 @@ def high_setting_units(spark: SparkSession, root: str, threshold: float = 0.5) -
 def model_setting_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mean posterior over the scored unit-days of each hall, model and month."""
     wh = warehouse(spark, root)
-    post = scored_rows(wh, results_with_names(wh, spread_rows=True)).withColumn("month", F.date_format("date", "yyyy-MM"))
+    post = scored_rows(wh, results_with_names(wh)).withColumn("month", F.date_format("date", "yyyy-MM"))
     is_scored = F.exists("probs", lambda p: p != 0)
     agg = post.groupBy("hall_id", "model_name", "month").agg(
         F.count("*").alias("unit_days"),
@@ -121,7 +121,7 @@ def area_pooled_scores(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
     scored = smoothed(with_spec(rated, specs(wh)), wh.payout_constants)
     return scored.select("hall_id", "area", "model_name", "date", "unit_no", "is_pool", "game", "medals", "bb", "rb",
                          "bb_rate", "rb_rate", "total_rate", "medal_rate", "grape_rate",
-                         F.coalesce("p_high", F.lit(0.0)).alias("p_high"))
+                         "p_high")
 
 
 def sigma_bands(spark: SparkSession, root: str, k: float = 2.0) -> DataFrame:
@@ -152,8 +152,7 @@ def binomial_intervals(spark: SparkSession, root: str, levels=dist.LEVELS) -> Da
 def rate_intervals(spark: SparkSession, root: str, level: float = 0.9) -> DataFrame:
     """Per unit over all its days: normal intervals of each setting's bonus probability."""
     wh = warehouse(spark, root)
-    rows = results_with_names(wh).filter(F.col("game").isNotNull())
-    groups = rows.groupBy("hall_id", "model_name", "unit_no").agg(
+    groups = results_with_names(wh).groupBy("hall_id", "model_name", "unit_no").agg(
         F.sum("game").alias("game"), F.sum("bb").alias("bb"), F.sum("rb").alias("rb")).filter(F.col("game") != 0)
     with_specs = with_spec(groups, specs(wh)).filter(F.col("spec").isNotNull())
     return dist.rate_intervals(with_specs, level).select(

@@ -42,6 +42,6 @@ WITH rules AS (
   FROM l GROUP BY ALL
 )
 SELECT s.hall_id, s.area, s.model_name, s.date, s.unit_no, s.is_pool, s.game, s.medals, s.bb, s.rb, s.bb_rate,
-  s.rb_rate, s.total_rate, s.medal_rate, s.grape_rate, coalesce(ph.p_high, 0.0) AS p_high
+  s.rb_rate, s.total_rate, s.medal_rate, s.grape_rate, CASE WHEN s.game IS NOT NULL THEN coalesce(ph.p_high, 0.0) END AS p_high
 FROM scored s LEFT JOIN ph ON ph.hall_id = s.hall_id AND ph.area = s.area AND ph.model_name = s.model_name
   AND ph.date = s.date AND ph.is_pool = s.is_pool AND ph.unit_no IS NOT DISTINCT FROM s.unit_no

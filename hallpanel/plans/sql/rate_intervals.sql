@@ -8,7 +8,7 @@ WITH spec AS (
 ), g AS (
   SELECT u.hall_id, m.name AS model_name, u.unit_no, sum(u.game) AS games, sum(u.bb) AS bb, sum(u.rb) AS rb
   FROM unit_results u JOIN machine_models m ON m.model_id = u.model_id
-  WHERE u.game IS NOT NULL GROUP BY ALL HAVING sum(u.game) <> 0
+  GROUP BY ALL HAVING sum(u.game) <> 0
 ), k AS (
   SELECT g.hall_id, g.model_name, g.unit_no, kind.kind, s.setting, g.games,
     CASE kind.kind WHEN 'bb' THEN g.bb WHEN 'rb' THEN g.rb ELSE g.bb + g.rb END AS cnt,

@@ -26,8 +26,9 @@ HEADER_NAMES = {
 }
 COUNTERS = ("game", "medals", "bb", "rb")
 # One CSV field and its trailing comma: a quoted field (quotes doubled inside) or a
-# run of non-comma characters.
-CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+# run of non-comma characters.  The possessive quantifiers match without recursion, so that
+# neither a very long field nor an unclosed quote can exhaust the stack.
+CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def decoded_file_name(encoded) -> F.Column:
@@ -88,7 +89,8 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     """Every data line of every distinct arrival as typed columns.
 
     line_no counts the header as 1; empty lines are skipped; a counter column missing
-    from the header gives 0 on every line; '-', empty or unparseable counters are null.
+    from the header gives 0 on every line; '-', empty or unparseable counters are null, and so are
+    the columns that a short line lacks.
     Each line is CSV-parsed once, inside the array that is then exploded, so the parsed
     fields reach the typed columns as plain values rather than a re-evaluated parse.
     """
@@ -104,7 +106,7 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     positions = {name: _position(F.col("header"), names) for name, names in HEADER_NAMES.items()}
 
     def cell(name):
-        return F.when(positions[name].isNotNull(), F.element_at(F.col("l.fields"), positions[name]))
+        return F.when(positions[name].isNotNull(), F.try_element_at(F.col("l.fields"), positions[name]))
 
     out = [
         "file_name", "arrived_at", (F.col("pos") + 1).cast("long").alias("line_no"),

@@ -64,6 +64,9 @@ class Warehouse:
     def appended(self, name: str) -> DataFrame | None:
         if not self.increments or name not in APPENDABLE:
             return None
+        if name == "load_log":  # kept in the loaded facts themselves
+            facts = read_optional(self.spark, f"{self.increments}/unit_results")
+            return None if facts is None else facts.drop("result_id", "month")
         return read_optional(self.spark, f"{self.increments}/{name}")
 
     def table(self, name: str) -> DataFrame:

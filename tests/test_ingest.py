@@ -58,8 +58,8 @@ def test_ingest_snapshots_matches_model_and_is_idempotent(spark, root):
     assert second.count() == 0
     keys = wh.unit_results.groupBy("hall_id", "unit_no", "date").count().filter("count > 1")
     assert keys.count() == 0
-    quarantined = wh.appended("quarantine").select("file_name", "reason").distinct().count()
-    assert quarantined == len({(k[0], a["reason"]) for k, a in model_load(root)[1].items() if a["reason"]})
+    quarantined = wh.appended("quarantine").select("file_name", "arrived_at", "reason").count()
+    assert quarantined == sum(a["reason"] is not None for a in model_load(root)[1].values())
 
 
 def test_insert_new_results_keeps_existing_rows(spark, root):
