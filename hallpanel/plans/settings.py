@@ -121,7 +121,7 @@ def area_pooled_scores(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
     scored = smoothed(with_spec(rated, specs(wh)), wh.payout_constants)
     return scored.select("hall_id", "area", "model_name", "date", "unit_no", "is_pool", "game", "medals", "bb", "rb",
                          "bb_rate", "rb_rate", "total_rate", "medal_rate", "grape_rate",
-                         "p_high")
+                         F.when(F.col("game").isNotNull(), F.coalesce("p_high", F.lit(0.0))).alias("p_high"))
 
 
 def sigma_bands(spark: SparkSession, root: str, k: float = 2.0) -> DataFrame:
