@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.warehouse import join_halls
+
 DEFAULT_AREA = "other"
 
 
@@ -18,12 +20,11 @@ def numbered_rules(rules_col) -> F.Column:
 def assign_area(df: DataFrame, area_maps: DataFrame, default: str = DEFAULT_AREA) -> DataFrame:
     """Add ``area`` and ``rule_order`` to rows with (hall_id, unit_no).
 
-    The hall's rule array is joined on hall_id (one row per hall, so the join never fans
-    out) and filtered to rules with start <= unit_no <= end; the first in list order wins.
+    The hall's rule array is joined on (one row per hall, so the join never fans out) and filtered to rules with start <= unit_no <= end; the first in list order wins.
     Rules with a null bound never match.  Unmatched units get ``default``.
     """
     maps = area_maps.select("hall_id", numbered_rules(F.col("rules")).alias("_rules"))
-    joined = df.join(maps, "hall_id", "left")
+    joined = join_halls(df, maps, "left")
     hit = F.get(F.filter("_rules", lambda r: (r["start"] <= F.col("unit_no")) & (F.col("unit_no") <= r["end"])), 0)
     return joined.withColumn("_hit", hit).select(
         *[c for c in df.columns],

@@ -108,9 +108,9 @@ def date_range(batch: Batch):
     return None if row[0] is None else (row[0], row[1])
 
 
-def ingest_audit(batch: Batch, results: DataFrame) -> DataFrame:
+def ingest_audit(batch: Batch, results: DataFrame, date_range=None) -> DataFrame:
     """Per arrival: loaded or the first failing reason, data lines and line outcomes."""
-    counts = classify_lines(batch, results).groupBy(*ARRIVAL).agg(
+    counts = classify_lines(batch, results, date_range).groupBy(*ARRIVAL).agg(
         *[F.count_if(F.col("outcome") == o).alias(o) for o in ("inserted", "skipped_existing", "skipped_repeat")])
     out = batch.arrivals.join(counts, ARRIVAL, "left")
     return out.select(*ARRIVAL, "loaded", "reason", "data_lines",
@@ -118,14 +118,11 @@ def ingest_audit(batch: Batch, results: DataFrame) -> DataFrame:
                         for o in ("inserted", "skipped_existing", "skipped_repeat")])
 
 
-def merge_results(batch: Batch, results_named: DataFrame) -> DataFrame:
-    """The warehouse after the merge: every existing row (source 'existing') plus the
-    first line of each new key (source = its file name)."""
-    existing = results_named.select(*KEY, "model_name", "game", "bb", "rb", "medals",
-                                    F.lit("existing").alias("source"))
-    fresh = new_rows(batch, results_named).select(*KEY, "model_name", "game", "bb", "rb", "medals",
-                                                  F.col("file_name").alias("source"))
-    return existing.unionByName(fresh)
+def merged_results(before: DataFrame, inserted: DataFrame) -> DataFrame:
+    """The warehouse after a load: every earlier row (source 'existing') and the inserted
+    ones (source = their file name)."""
+    existing = before.select(*KEY, *TUPLE, F.lit("existing").alias("source"))
+    return existing.unionByName(inserted.select(*KEY, *TUPLE, F.col("file_name").alias("source")))
 
 
 def ingest_conflicts(batch: Batch, results_named: DataFrame) -> DataFrame:

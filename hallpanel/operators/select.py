@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import as_date, window_bounds
 from ..functions.text import ascii_lower
-from ..sources.warehouse import model_names
+from ..sources.warehouse import join_halls, model_names
 
 # Reports on the flagship machine family keep models whose name contains this text.
 FAMILY = "クラウン"
@@ -21,13 +21,13 @@ def with_model_name(results: DataFrame, models: DataFrame) -> DataFrame:
 
 def known_halls(results: DataFrame, halls: DataFrame) -> DataFrame:
     """Keep rows whose hall is in the hall dimension (a semi join; no columns added)."""
-    return results.join(halls.select("hall_id"), "hall_id", "left_semi")
+    return join_halls(results, halls.select("hall_id"), "left_semi")
 
 
 def star_join(results: DataFrame, halls: DataFrame, models: DataFrame) -> DataFrame:
     """Results with ``hall_name`` and ``model_name``; rows missing from either dimension drop."""
     named = with_model_name(results, models)
-    return named.join(halls.select("hall_id", F.col("name").alias("hall_name")), "hall_id")
+    return join_halls(named, halls.select("hall_id", F.col("name").alias("hall_name")))
 
 
 def panel(results: DataFrame, halls: DataFrame, models: DataFrame) -> DataFrame:
@@ -82,10 +82,9 @@ def date_axis(df: DataFrame, keys=("hall_id", "model_name")) -> DataFrame:
 
 def active_units(df: DataFrame, nth: int = 1) -> DataFrame:
     """Units with a row on the nth newest date of their (hall, model)."""
-    target = date_axis(df).filter(F.col("idx_desc") == nth) \
-        .select("hall_id", "model_name", F.col("date").alias("target_date"))
-    on_target = df.join(target, ["hall_id", "model_name"]).filter(F.col("date") == F.col("target_date"))
-    return on_target.select("hall_id", "model_name", "unit_no", "target_date").distinct()
+    target = date_axis(df).filter(F.col("idx_desc") == nth).select("hall_id", "model_name", "date")
+    on_target = df.select("hall_id", "model_name", "unit_no", "date").join(target, ["hall_id", "model_name", "date"])
+    return on_target.select("hall_id", "model_name", "unit_no", F.col("date").alias("target_date")).distinct()
 
 
 def keep_active(df: DataFrame, nth: int = 1, basis: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.areas import DEFAULT_AREA, assign_area
 from ..operators.select import panel, with_model_name
+from ..session import run_dir
 from ..sources.reference import load_setting_specs, spec_arrays
 from ..sources.warehouse import Warehouse
 
@@ -22,6 +23,20 @@ def warehouse(spark: SparkSession, root, increments: str | None = None) -> Wareh
     return Warehouse(spark, root, increments)
 
 
+def open_for_loads(spark: SparkSession, root) -> Warehouse:
+    """The warehouse at ``root`` ready to take appended rows.  One without a place for them
+    gets a new folder, so its base tables stay as they are."""
+    return warehouse(spark, root).open_for_loads(run_dir(spark, "warehouse"))
+
+
+def staged(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` once to the shared folder and read them back, so that what is
+    written from them and what is returned share one computation."""
+    folder = run_dir(spark, name)
+    rows.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def named_panel(wh: Warehouse) -> DataFrame:
     """unit_results of known halls and models with ``model_name`` (8 columns)."""
     return panel(wh.unit_results, wh.halls, wh.machine_models)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import ingest as ing
@@ -12,7 +12,7 @@ from ..operators.select import with_model_name
 from ..session import run_dir
 from ..sources.snapshots import parse_file_names as split_names, parse_snapshots as parse_bodies, read_snapshot_folder
 from ..sources.warehouse import Warehouse
-from .common import warehouse
+from .common import open_for_loads, results_with_names, staged, warehouse
 
 LOADED_COLUMNS = ["hall_id", "unit_no", "date", "model_name", "model_id", "game", "bb", "rb", "medals",
                   "file_name", "line_no"]
@@ -54,9 +54,16 @@ def model_candidates(batch: ing.Batch) -> DataFrame:
 
 
 def upsert_models(spark: SparkSession, root: str) -> DataFrame:
-    """The model dimension with the inbox's unseen canonical names added under new ids."""
-    wh = warehouse(spark, root)
-    return ing.upsert_models(wh.machine_models, model_candidates(stage(wh)))
+    """Store the inbox's unseen canonical names in the model dimension under new ids, before
+    any fact uses them, and return the whole dimension."""
+    wh = open_for_loads(spark, root)
+    models = staged(spark, ing.upsert_models(wh.machine_models, model_candidates(stage(wh))), "models")
+    store_new_models(wh, models)
+    return models
+
+
+def store_new_models(wh: Warehouse, models: DataFrame) -> None:
+    wh.append("machine_models", models.filter("is_new").select("model_id", "name"))
 
 
 def upsert_halls(spark: SparkSession, root: str) -> DataFrame:
@@ -82,15 +89,34 @@ def find_hall(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_new_results(spark: SparkSession, root: str) -> DataFrame:
-    """The warehouse after merging the inbox batch: existing rows plus first-seen keys."""
-    wh = warehouse(spark, root)
-    return ing.merge_results(stage(wh), with_model_name(wh.unit_results, wh.machine_models))
+    """Append the inbox's first-seen keys to the warehouse and return all its rows; existing
+    rows are not rewritten."""
+    wh = open_for_loads(spark, root)
+    before = results_with_names(wh)
+    return ing.merged_results(before, load_inbox(wh))
 
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per arrival: loaded or rejected with the reason, and its line outcome counts."""
-    wh = warehouse(spark, root)
-    return ing.ingest_audit(stage(wh), wh.unit_results)
+    """Per arrival: loaded or rejected with the reason, and its line outcome counts.
+    Rejected files go to the quarantine with their reason; nothing is loaded."""
+    wh = open_for_loads(spark, root)
+    batch = staged_batch(wh, None, run_dir(spark, "inbox-batch"))
+    quarantine(wh, batch, wh.snapshot_files, utc_now())
+    return ing.ingest_audit(batch, wh.unit_results, ing.date_range(batch))
+
+
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def quarantine(wh: Warehouse, batch: ing.Batch, files: DataFrame, stamp: dt.datetime) -> None:
+    """Keep the rejected files of ``batch`` with their reason; one already kept is not repeated."""
+    rejected = batch.arrivals.filter(~F.col("loaded")).join(files.distinct(), ["file_name", "arrived_at"]) \
+        .select("file_name", "arrived_at", "reason", "body", F.lit(stamp).cast("timestamp").alias("quarantined_at"))
+    known = wh.appended("quarantine")
+    if known is not None:
+        rejected = rejected.join(known.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_anti")
+    wh.append("quarantine", rejected)
 
 
 def ingest_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -125,16 +151,15 @@ def load_inbox(wh: Warehouse, files: DataFrame | None = None, loaded_at=None) ->
     load over the same inbox finds every key present and adds nothing.
     """
     spark = wh.spark
-    stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = loaded_at or utc_now()
     folder = run_dir(spark, "inbox-batch")
     batch = staged_batch(wh, files, folder)
     rows, models = loaded_rows(wh, batch, ing.date_range(batch))
     rows.write.parquet(f"{folder}/inserted")
-    staged = spark.read.parquet(f"{folder}/inserted")
-    new_models = models.filter("is_new").select("model_id", "name")
-    wh.append("machine_models", new_models)
+    inserted = spark.read.parquet(f"{folder}/inserted")
+    store_new_models(wh, models)
     first_id = wh.next_id("unit_results", "result_id")
-    staged.select(
+    inserted.select(
         (F.lit(first_id) + F.monotonically_increasing_id()).alias("result_id"),
         *LOADED_COLUMNS, F.lit(stamp).cast("timestamp").alias("loaded_at"),
         F.date_format("date", "yyyy-MM").alias("month")).write.parquet(f"{folder}/results")
@@ -143,22 +168,15 @@ def load_inbox(wh: Warehouse, files: DataFrame | None = None, loaded_at=None) ->
     # repeats one.  The facts carry their file and line, so one write stores both rows and log.
     wh.record_ids("unit_results", "result_id", results)
     wh.append("unit_results", results, partition_by=["month"])
-    files = files if files is not None else wh.snapshot_files
-    rejected = batch.arrivals.filter(~F.col("loaded")).join(files.distinct(), ["file_name", "arrived_at"]) \
-        .select("file_name", "arrived_at", "reason", "body", F.lit(stamp).cast("timestamp").alias("quarantined_at"))
-    known = wh.appended("quarantine")
-    if known is not None:
-        rejected = rejected.join(known.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_anti")
-    wh.append("quarantine", rejected)
-    return staged.select(*LOADED_COLUMNS)
+    quarantine(wh, batch, files if files is not None else wh.snapshot_files, stamp)
+    return inserted.select(*LOADED_COLUMNS)
 
 
 def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Batch-load every inbox file into a writable copy-on-append view of the warehouse
     at ``root`` (base tables untouched, increments under the shared folder) and return
     the inserted rows, one per new (hall, unit, date)."""
-    wh = Warehouse(spark, root, run_dir(spark, "warehouse"))
-    return load_inbox(wh)
+    return load_inbox(open_for_loads(spark, root))
 
 
 def load_snapshot_folder(spark: SparkSession, folder: str, root, increments: str | None = None) -> DataFrame:
@@ -168,15 +186,9 @@ def load_snapshot_folder(spark: SparkSession, folder: str, root, increments: str
     return load_inbox(wh, read_snapshot_folder(spark, folder))
 
 
-def refresh_touched_halls(spark: SparkSession, root: str) -> DataFrame:
-    """Hall-months that received new rows in the inbox load, flagging old backfills."""
-    wh = warehouse(spark, root)
-    rows, _ = loaded_rows(wh, stage(wh))
-    return touched_months(rows)
-
-
 def touched_months(rows: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
+    """Hall-months of newly loaded ``rows``; ``backfill`` marks those over a week older than
+    the hall's newest new row."""
     months = rows.withColumn("month", F.date_format("date", "yyyy-MM")).groupBy("hall_id", "month").agg(
         F.count("*").alias("new_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     newest = F.max("last_date").over(Window.partitionBy("hall_id"))

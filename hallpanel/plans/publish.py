@@ -9,10 +9,13 @@ from ..session import run_dir
 from ..sinks.reports import append_block, publish_report as publish, read_report, report_index
 from ..sources.warehouse import Warehouse
 from . import history, reports, settings
-from .common import AS_OF
+from .common import AS_OF, open_for_loads, staged, warehouse
 from .ingest import load_inbox, touched_months
 
 REPORT_COLUMNS = ["hall_id", "model_name", "day", "is_total_row", "is_total_col", "medal_rate", "updated_on"]
+HISTORY_COLUMNS = ["hall_id", "model_name", "area", "unit_no", "date", "rank_medals", "rank_sum3", "rank_sum7",
+                   "rank_game", "sum3", "sum7", "game", "bb", "rb", "medals", "medal_rate", "rb_rate", "total_rate",
+                   "grape_rate", "p_high"]
 DAY_DETAIL_COLUMNS = ["target_day", "hall_id", "area", "unit_no", "date", "is_total_row", "is_total_col", "game",
                       "medals", "bb", "rb", "medal_rate", "rb_rate", "total_rate"]
 BLOCK_DATES = ("2025-06-18", "2025-06-19", "2025-06-20")
@@ -35,8 +38,12 @@ def append_report_block(spark: SparkSession, root: str, block_dates=BLOCK_DATES,
     return read_report(spark, location, ["block_date", *DAY_DETAIL_COLUMNS])
 
 
-def _halls(df: DataFrame, halls: DataFrame | None) -> DataFrame:
-    return df if halls is None else df.join(halls, "hall_id", "left_semi")
+def publish_unit_history(spark: SparkSession, root, as_of=AS_OF, location: str | None = None) -> DataFrame:
+    """Publish the unit history per hall, replacing each hall's previous one, and return the
+    published table."""
+    location = location or run_dir(spark, "unit-history")
+    publish(history.unit_history(spark, root, as_of), location, as_of)
+    return read_report(spark, location, HISTORY_COLUMNS)
 
 
 def rate_report_set(spark: SparkSession, root, as_of=AS_OF) -> dict[str, DataFrame]:
@@ -49,22 +56,20 @@ def rate_report_set(spark: SparkSession, root, as_of=AS_OF) -> dict[str, DataFra
     }
 
 
-def publish_all(spark: SparkSession, built: dict[str, DataFrame], out_root: str, as_of,
-                halls: DataFrame | None = None) -> dict[str, str]:
-    """Publish each report to ``out_root/<name>``, only for ``halls`` when given."""
+def publish_all(built: dict[str, DataFrame], out_root: str, as_of) -> dict[str, str]:
+    """Publish each report to ``out_root/<name>``."""
     locations = {}
     for name, df in built.items():
         locations[name] = f"{out_root}/{name}"
-        publish(_halls(df, halls), locations[name], as_of)
+        publish(df, locations[name], as_of)
     return locations
 
 
-def publish_rate_reports(spark: SparkSession, root, as_of=AS_OF, out_root: str | None = None,
-                         halls: DataFrame | None = None) -> DataFrame:
+def publish_rate_reports(spark: SparkSession, root, as_of=AS_OF, out_root: str | None = None) -> DataFrame:
     """Write the model, area, unit, threshold and day-detail rate reports for the six-month
     window, one location per report, and return rows per report and hall."""
     out_root = out_root or run_dir(spark, "rate-reports")
-    locations = publish_all(spark, rate_report_set(spark, root, as_of), out_root, as_of, halls)
+    locations = publish_all(rate_report_set(spark, root, as_of), out_root, as_of)
     return report_index(spark, locations)
 
 
@@ -74,13 +79,25 @@ def daily_run(spark: SparkSession, root: str, as_of=AS_OF, out_root: str | None
     rate reports and unit history as of ``as_of`` (with ``refresh_only_touched``, only
     the halls that received new rows are recomputed and replaced)."""
     out_root = out_root or run_dir(spark, "daily-run")
-    wh = Warehouse(spark, root, increments or f"{out_root}/warehouse")
+    wh = warehouse(spark, root).open_for_loads(increments or f"{out_root}/warehouse")
     inserted = load_inbox(wh)
-    touched = touched_months(inserted).select("hall_id").distinct() if refresh_only_touched else None
-    built = rate_report_set(spark, wh, as_of)
-    built["unit_history"] = history.unit_history(spark, wh, as_of)
-    locations = publish_all(spark, built, f"{out_root}/reports", as_of, touched)
-    return report_index(spark, locations)
+    return report_index(spark, publish_daily(spark, wh.of_halls(inserted) if refresh_only_touched else wh, as_of,
+                                             f"{out_root}/reports"))
+
+
+def publish_daily(spark: SparkSession, wh: Warehouse, as_of, out_root: str) -> dict[str, str]:
+    """Compute and publish the rate reports and the unit history of the halls of ``wh``."""
+    return publish_all({**rate_report_set(spark, wh, as_of), "unit_history": history.unit_history(spark, wh, as_of)},
+                       out_root, as_of)
+
+
+def refresh_touched_halls(spark: SparkSession, root, as_of=AS_OF, out_root: str | None = None) -> DataFrame:
+    """Load the inbox, recompute and republish the reports of the halls that received new
+    rows, and return the hall-months that did, old backfills flagged."""
+    wh = open_for_loads(spark, root)
+    months = staged(spark, touched_months(load_inbox(wh)), "touched-months")
+    publish_daily(spark, wh.of_halls(months), as_of, out_root or run_dir(spark, "refreshed-reports"))
+    return months
 
 
 def hall_workbook(spark: SparkSession, root, as_of=AS_OF, out_root: str | None = None) -> DataFrame:
@@ -96,4 +113,4 @@ def hall_workbook(spark: SparkSession, root, as_of=AS_OF, out_root: str | None =
         "area_pooled": settings.area_pooled_scores(spark, root, as_of),
         "rank_backtest": history.rank_backtest(spark, root, as_of),
     }
-    return report_index(spark, publish_all(spark, sheets, out_root, as_of))
+    return report_index(spark, publish_all(sheets, out_root, as_of))

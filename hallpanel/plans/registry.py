@@ -41,7 +41,7 @@ QUERIES = {
     "bonus_count_distribution": settings.bonus_count_distribution,
     "rolling_medal_sums": history.rolling_medal_sums,
     "daily_ranks": history.daily_ranks,
-    "unit_history": history.unit_history,
+    "unit_history": publish.publish_unit_history,
     "unit_history_compact": history.unit_history_compact,
     "rank_backtest": history.rank_backtest,
     "active_units": history.active_units,
@@ -63,7 +63,7 @@ QUERIES = {
     "ingest_audit": ingest.ingest_audit,
     "ingest_conflicts": ingest.ingest_conflicts,
     "ingest_snapshots": ingest.ingest_snapshots,
-    "refresh_touched_halls": ingest.refresh_touched_halls,
+    "refresh_touched_halls": publish.refresh_touched_halls,
     "ingest_inbox_stream": inbox.ingest_inbox_stream,
     "page_links": pages.page_links,
     "url_metadata": pages.url_metadata,

@@ -10,65 +10,81 @@ from ..functions.numeric import games_per, medal_rate
 from ..operators.cube import rate_cube, with_rates
 from ..operators.select import FAMILY, event_days, family, in_window, keep_active, select_results, star_join
 from ..operators.wide import stack_reports, to_wide
-from .common import AS_OF, named_panel, warehouse, with_area
+from .common import AS_OF, named_panel, results_with_names, warehouse, with_area
 
 CUBE_COLUMNS = ["game", "medals", "bb", "rb", "medal_rate", "rb_rate", "total_rate"]
 
 
 def family_window(spark: SparkSession, root: str, kind: str, as_of=AS_OF, substring: str = FAMILY):
+    """(warehouse, rows of the models whose name contains ``substring`` in window ``kind``).
+
+    Halls are checked by ``of_known_halls`` after aggregating, when few rows are left."""
     wh = warehouse(spark, root)
-    return wh, in_window(family(named_panel(wh), substring), kind, as_of)
+    return wh, in_window(family(results_with_names(wh), substring), kind, as_of)
+
+
+def of_known_halls(wh, aggregated: DataFrame) -> DataFrame:
+    """Aggregated rows whose hall is in the hall dimension.  Spark moves this below the
+    aggregate when the dimension is small enough to broadcast."""
+    return aggregated.join(wh.halls.select("hall_id"), "hall_id", "left_semi")
 
 
-def _medal_cube(df: DataFrame, rows: list[str], column: str, margins: bool = True) -> DataFrame:
-    cube = rate_cube(df, rows, column, margins, measures=("game", "medals"))
+def _medal_cube(wh, df: DataFrame, rows: list[str], column: str, margins: bool = True) -> DataFrame:
+    cube = of_known_halls(wh, rate_cube(df, rows, column, margins, measures=("game", "medals")))
     return cube.withColumn("medal_rate", medal_rate("medals", "game"))
 
 
-def rate_cube_report(spark: SparkSession, root: str, as_of=AS_OF, margins: bool = True) -> DataFrame:
+def rate_cube_report(spark: SparkSession, root: str, as_of=AS_OF, margins: bool = True, window: str = "rate_daily",
+                     substring: str = FAMILY) -> DataFrame:
     """Sums and rates per hall, family model and day of month with row, column and
     grand totals, over the six-month window ending ``as_of``."""
-    _, rows = family_window(spark, root, "rate_daily", as_of)
+    wh, rows = family_window(spark, root, window, as_of, substring)
     cube = rate_cube(rows.withColumn("day", F.dayofmonth("date")), ["model_name"], "day", margins)
-    return with_rates(cube).select("hall_id", "model_name", "day", "is_total_row", "is_total_col", *CUBE_COLUMNS)
+    return with_rates(of_known_halls(wh, cube)).select(
+        "hall_id", "model_name", "day", "is_total_row", "is_total_col", *CUBE_COLUMNS)
 
 
-def model_day_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def model_day_rate(spark: SparkSession, root: str, as_of=AS_OF, window: str = "rate_daily",
+                   substring: str = FAMILY) -> DataFrame:
     """Which family models pay best on which days of the month (medal rate, with totals)."""
-    _, rows = family_window(spark, root, "rate_daily", as_of)
-    cube = _medal_cube(rows.withColumn("day", F.dayofmonth("date")), ["model_name"], "day")
+    wh, rows = family_window(spark, root, window, as_of, substring)
+    cube = _medal_cube(wh, rows.withColumn("day", F.dayofmonth("date")), ["model_name"], "day")
     return cube.select("hall_id", "model_name", "day", "is_total_row", "is_total_col", "medal_rate")
 
 
-def island_day_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def island_day_rate(spark: SparkSession, root: str, as_of=AS_OF, window: str = "rate_daily",
+                    substring: str = FAMILY) -> DataFrame:
     """Medal rate per hall, area and day of month with totals."""
-    wh, rows = family_window(spark, root, "rate_daily", as_of)
+    wh, rows = family_window(spark, root, window, as_of, substring)
     rows = with_area(wh, rows).withColumn("day", F.dayofmonth("date"))
-    return _medal_cube(rows, ["area"], "day").select(
+    return _medal_cube(wh, rows, ["area"], "day").select(
         "hall_id", "area", "day", "is_total_row", "is_total_col", "medal_rate")
 
 
-def unit_day_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def unit_day_rate(spark: SparkSession, root: str, as_of=AS_OF, window: str = "rate_daily",
+                  substring: str = FAMILY) -> DataFrame:
     """Medal rate per hall, (area, unit) and day of month with totals."""
-    wh, rows = family_window(spark, root, "rate_daily", as_of)
+    wh, rows = family_window(spark, root, window, as_of, substring)
     rows = with_area(wh, rows).withColumn("day", F.dayofmonth("date"))
-    return _medal_cube(rows, ["area", "unit_no"], "day").select(
+    return _medal_cube(wh, rows, ["area", "unit_no"], "day").select(
         "hall_id", "area", "unit_no", "day", "is_total_row", "is_total_col", "medal_rate")
 
 
-def unit_rate_by_model(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def unit_rate_by_model(spark: SparkSession, root: str, as_of=AS_OF, window: str = "notebook_rate",
+                       substring: str = FAMILY) -> DataFrame:
     """Medal rate per hall, (model, unit) and day of month with totals over the window from
     the first day of the month six months back to ``as_of``."""
-    _, rows = family_window(spark, root, "notebook_rate", as_of)
+    wh, rows = family_window(spark, root, window, as_of, substring)
     rows = rows.withColumn("day", F.dayofmonth("date"))
-    return _medal_cube(rows, ["model_name", "unit_no"], "day").select(
+    return _medal_cube(wh, rows, ["model_name", "unit_no"], "day").select(
         "hall_id", "model_name", "unit_no", "day", "is_total_row", "is_total_col", "medal_rate")
 
 
-def threshold_hits(spark: SparkSession, root: str, as_of=AS_OF, target: float = 1.05) -> DataFrame:
+def threshold_hits(spark: SparkSession, root: str, as_of=AS_OF, target: float = 1.05, window: str = "rate_daily",
+                   substring: str = FAMILY) -> DataFrame:
     """Cells of the unit rate report at or above ``target``, counted per unit row
     (total column excluded) and per day column (total row excluded)."""
-    report = unit_day_rate(spark, root, as_of)
+    report = unit_day_rate(spark, root, as_of, window, substring)
     hit = (F.col("medal_rate") >= F.lit(target)).cast("int")
     per_unit = report.filter(~F.col("is_total_col")).groupBy("hall_id", "area", "unit_no", "is_total_row") \
         .agg(F.coalesce(F.sum(hit), F.lit(0)).alias("hits")) \
@@ -80,12 +96,13 @@ def threshold_hits(spark: SparkSession, root: str, as_of=AS_OF, target: float =
     return stack_reports(per_unit, per_day).withColumn("hits", F.col("hits").cast("long"))
 
 
-def day_detail(spark: SparkSession, root: str, as_of=AS_OF, d: int = 9) -> DataFrame:
+def day_detail(spark: SparkSession, root: str, as_of=AS_OF, d: int = 9, window: str = "rate_daily",
+               substring: str = FAMILY) -> DataFrame:
     """All seven metrics per hall, area, unit and date for days d, 10+d and 20+d."""
-    wh, rows = family_window(spark, root, "rate_daily", as_of)
+    wh, rows = family_window(spark, root, window, as_of, substring)
     targets = [d, 10 + d, 20 + d]
     rows = with_area(wh, event_days(rows, days=targets)).withColumn("target_day", F.dayofmonth("date"))
-    cube = _day_cube(rows)
+    cube = of_known_halls(wh, _day_cube(rows))
     return with_rates(cube).select("target_day", "hall_id", "area", "unit_no", "date",
                                    "is_total_row", "is_total_col", *CUBE_COLUMNS)
 
@@ -102,45 +119,51 @@ def _day_cube(rows: DataFrame) -> DataFrame:
         F.grouping("date").cast("boolean").alias("is_total_col"))
 
 
-def last_digit_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def last_digit_rate(spark: SparkSession, root: str, as_of=AS_OF, window: str = "notebook_rate",
+                    substring: str = FAMILY) -> DataFrame:
     """Medal rate per hall and family model by last digit of the day, with totals."""
-    _, rows = family_window(spark, root, "notebook_rate", as_of)
+    wh, rows = family_window(spark, root, window, as_of, substring)
     rows = rows.withColumn("last_digit", (F.dayofmonth("date") % 10).cast("string"))
-    return _medal_cube(rows, ["model_name"], "last_digit").select(
+    return _medal_cube(wh, rows, ["model_name"], "last_digit").select(
         "hall_id", "model_name", "last_digit", "is_total_row", "is_total_col", "medal_rate")
 
 
-def month_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def month_rate(spark: SparkSession, root: str, as_of=AS_OF, window: str = "month_report",
+               substring: str = FAMILY) -> DataFrame:
     """Medal rate per hall and family model by calendar month, with totals."""
-    _, rows = family_window(spark, root, "month_report", as_of)
+    wh, rows = family_window(spark, root, window, as_of, substring)
     rows = rows.withColumn("month", F.date_format("date", "yyyy-MM"))
-    return _medal_cube(rows, ["model_name"], "month").select(
+    return _medal_cube(wh, rows, ["model_name"], "month").select(
         "hall_id", "model_name", "month", "is_total_row", "is_total_col", "medal_rate")
 
 
-def _unit_grid(spark: SparkSession, root: str, as_of) -> DataFrame:
-    _, rows = family_window(spark, root, "unit_grid", as_of)
+def _unit_grid(spark: SparkSession, root: str, as_of, window: str, substring: str) -> DataFrame:
+    wh, rows = family_window(spark, root, window, as_of, substring)
     active = keep_active(rows, nth=2)
-    return rate_cube(active, ["model_name", "unit_no"], "date", True, measures=("game", "medals", "rb"))
+    return of_known_halls(wh, rate_cube(active, ["model_name", "unit_no"], "date", True,
+                                        measures=("game", "medals", "rb")))
 
 
-def unit_date_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def unit_date_rate(spark: SparkSession, root: str, as_of=AS_OF, window: str = "unit_grid",
+                   substring: str = FAMILY) -> DataFrame:
     """Medal rate per hall, model, unit and date for last and this month, active units."""
-    cube = _unit_grid(spark, root, as_of).withColumn("medal_rate", medal_rate("medals", "game"))
+    cube = _unit_grid(spark, root, as_of, window, substring).withColumn("medal_rate", medal_rate("medals", "game"))
     return cube.select("hall_id", "model_name", "unit_no", "date", "is_total_row", "is_total_col", "medal_rate")
 
 
-def unit_date_rb_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def unit_date_rb_rate(spark: SparkSession, root: str, as_of=AS_OF, window: str = "unit_grid",
+                      substring: str = FAMILY) -> DataFrame:
     """Games per regular bonus on the same grid as ``unit_date_rate``."""
-    cube = _unit_grid(spark, root, as_of).withColumn("rb_rate", games_per("game", "rb"))
+    cube = _unit_grid(spark, root, as_of, window, substring).withColumn("rb_rate", games_per("game", "rb"))
     return cube.select("hall_id", "model_name", "unit_no", "date", "is_total_row", "is_total_col", "rb_rate")
 
 
-def model_rate_wide(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def model_rate_wide(spark: SparkSession, root: str, as_of=AS_OF, window: str = "rate_daily",
+                    substring: str = FAMILY) -> DataFrame:
     """The model-by-day report pivoted: one row per hall and model (plus the hall's total
     row), columns day_1..day_31 and total.  The pivot values are fixed, so the schema
     never depends on the data."""
-    long = model_day_rate(spark, root, as_of).withColumn("day", F.concat(F.lit("day_"), F.col("day")))
+    long = model_day_rate(spark, root, as_of, window, substring).withColumn("day", F.concat(F.lit("day_"), F.col("day")))
     days = [f"day_{i}" for i in range(1, 32)]
     wide = to_wide(long, ["hall_id", "model_name", "is_total_row"], "day", days, ["medal_rate"])
     return wide.select("hall_id", "model_name", "is_total_row",
@@ -175,8 +198,7 @@ def hall_last_digit_rate(spark: SparkSession, root: str) -> DataFrame:
 def weekday_rate(spark: SparkSession, root: str, substring: str = FAMILY) -> DataFrame:
     """Medal rate per hall, family model and weekday, with all-family weekday totals."""
     wh = warehouse(spark, root)
-    from ..operators.select import with_model_name
-    rows = family(with_model_name(wh.unit_results, wh.machine_models), substring) \
+    rows = family(results_with_names(wh), substring) \
         .withColumn("weekday", F.weekday("date"))
     keys = ["hall_id", "model_name", "weekday"]
     agg = rows.groupingSets([keys, ["hall_id", "weekday"]], *keys).agg(
@@ -190,8 +212,7 @@ def event_day_lift(spark: SparkSession, root: str, digits=(1, 5)) -> DataFrame:
     """Medal rate on event days (day of month ending in ``digits``) against other days,
     per hall and model."""
     wh = warehouse(spark, root)
-    from ..operators.select import with_model_name
-    rows = with_model_name(wh.unit_results, wh.machine_models) \
+    rows = results_with_names(wh) \
         .withColumn("_event", (F.dayofmonth("date") % 10).isin(*[int(x) for x in digits]))
 
     def part(flag: bool, prefix: str):
@@ -230,13 +251,13 @@ def extract_profile(spark: SparkSession, root: str, start="2024-12-31", end="202
         F.countDistinct("date").alias("days"))
 
 
-def present_values(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def present_values(spark: SparkSession, root: str, as_of=AS_OF, window: str = "rate_daily",
+                   substring: str = FAMILY) -> DataFrame:
     """Models and areas present in each hall's six-month report window."""
-    wh, rows = family_window(spark, root, "rate_daily", as_of)
+    wh, rows = family_window(spark, root, window, as_of, substring)
     rows = with_area(wh, rows)
-    models = rows.select("hall_id", F.lit("model").alias("kind"), F.col("model_name").alias("value"))
-    areas = rows.select("hall_id", F.lit("area").alias("kind"), F.col("area").alias("value"))
-    return models.unionByName(areas).distinct()
+    kinds = F.explode(F.create_map(F.lit("model"), "model_name", F.lit("area"), "area")).alias("kind", "value")
+    return of_known_halls(wh, rows.select("hall_id", "model_name", "area").distinct().select("hall_id", kinds).distinct())
 
 
 def report_window(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

@@ -34,12 +34,14 @@ def publish_report(report: DataFrame, location: str, as_of, key: str = "hall_id"
     if current is None:
         stamped.write.mode("overwrite").partitionBy("hall_bucket").parquet(location)
         return
+    staging = staging or run_dir(spark, "publish-staging")
+    stamped.write.parquet(f"{staging}/report")
+    stamped = spark.read.schema(stamped.schema).parquet(f"{staging}/report")
     touched = stamped.select("hall_bucket").distinct()
     carried = current.join(touched, "hall_bucket", "left_semi") \
         .join(stamped.select(key).distinct(), key, "left_anti").select(*stamped.columns)
-    staging = staging or run_dir(spark, "publish-staging")
-    stamped.unionByName(carried).write.mode("overwrite").partitionBy("hall_bucket").parquet(staging)
-    merged = spark.read.schema(stamped.schema).parquet(staging)
+    stamped.unionByName(carried).write.partitionBy("hall_bucket").parquet(f"{staging}/merged")
+    merged = spark.read.schema(stamped.schema).parquet(f"{staging}/merged")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("hall_bucket").parquet(location)
 

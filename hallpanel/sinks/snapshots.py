@@ -17,10 +17,20 @@ def _csv_field(c) -> F.Column:
         .otherwise(text)
 
 
-def snapshot_bodies(rows: DataFrame, prefecture: str | None = None) -> DataFrame:
+def unique_hall_prefectures(halls: DataFrame, prefectures: DataFrame) -> DataFrame:
+    """(hall_name, prefecture) of the hall names that only one hall has."""
+    named = halls.join(prefectures.select("prefecture_id", F.col("name").alias("prefecture")), "prefecture_id")
+    return named.groupBy(F.col("name").alias("hall_name")).agg(
+        F.min("prefecture").alias("prefecture"), F.count("*").alias("_halls")).filter("_halls = 1").drop("_halls")
+
+
+def snapshot_bodies(rows: DataFrame, hall_prefectures: DataFrame) -> DataFrame:
     """One row per (hall_name, date): the inbox file name and its whole CSV body, with a
     byte-order mark, the canonical header and units in ascending order.
 
+    A hall missing from ``hall_prefectures`` gets a name without prefecture, which the inbox
+    load rejects and reports as 'bad_name'.
+
     A hall-day holds one hall's units for one day, so each body is a bounded group.
     Missing figures are written as '-'."""
     def figure(c):
@@ -32,9 +42,8 @@ def snapshot_bodies(rows: DataFrame, prefecture: str | None = None) -> DataFrame
         F.array_sort(F.collect_list(F.struct(F.col("unit_no"), line.alias("line")))).alias("_lines"))
     body = F.concat(F.lit("﻿" + SNAPSHOT_HEADER + "\n"),
                     F.array_join(F.transform("_lines", lambda x: x["line"]), "\n"), F.lit("\n"))
-    stem = F.concat_ws("_", F.col("hall_name"), F.date_format("date", "yyyy-MM-dd"))
-    name = F.concat(F.lit(prefecture + "_"), stem) if prefecture else stem
-    return grouped.select("hall_name", "date", F.concat(name, F.lit(".csv")).alias("file_name"),
+    name = F.concat_ws("_", "prefecture", "hall_name", F.date_format("date", "yyyy-MM-dd"))
+    return grouped.join(hall_prefectures, "hall_name", "left").select("hall_name", "date", F.concat(name, F.lit(".csv")).alias("file_name"),
                           body.alias("body"))
 
 

@@ -8,11 +8,17 @@ stream of loads compose into one logical table.
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# One hall can hold a third of all facts.  Facts meet tables of one row per hall on the hall and one
+# of this many slots, so that no shuffle sends a whole hall to one task.
+HALL_SLOTS = 8
+
 # The tables loads may add rows to.
 APPENDABLE = ("unit_results", "machine_models", "halls", "quarantine", "load_log")
 
@@ -40,6 +46,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def join_halls(rows: DataFrame, per_hall: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``rows`` of (hall_id, unit_no, ...) with a table of one row per hall.
+
+    The hall's row is repeated for each slot and a unit's slot follows from its number.  A
+    small ``per_hall`` is broadcast under Spark's own size check."""
+    slots = per_hall.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(HALL_SLOTS - 1))))
+    slot = F.pmod(F.xxhash64("unit_no"), F.lit(HALL_SLOTS)).cast("int")
+    return rows.withColumn("_slot", slot).join(slots, ["hall_id", "_slot"], how).drop("_slot")
+
+
 def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
     """The parquet table at ``path``, or None when nothing was written there yet."""
     try:
@@ -57,6 +73,20 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.increments = increments.rstrip("/") if increments else None
+        self._only: DataFrame | None = None
+
+    def of_halls(self, halls: DataFrame) -> Warehouse:
+        """This warehouse as if it held only ``halls`` (a table with hall_id): reports over
+        the result compute those halls alone."""
+        view = copy.copy(self)
+        view._only = halls.select("hall_id").distinct()
+        return view
+
+    def open_for_loads(self, increments: str) -> Warehouse:
+        """This warehouse with a place for appended rows: its own one, else ``increments``."""
+        view = copy.copy(self)
+        view.increments = self.increments or increments.rstrip("/")
+        return view
 
     def base(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -72,11 +102,15 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         if name == "load_log":
             return self.appended(name)
-        base = self.base(name)
+        table = self.base(name)
         extra = self.appended(name)
-        if extra is None:
-            return base
-        return base.unionByName(extra.select(*base.columns))
+        if extra is not None:
+            table = table.unionByName(extra.select(*table.columns))
+        if self._only is not None and name == "unit_results":
+            return join_halls(table, self._only, "left_semi").select(*table.columns)
+        if self._only is not None and name == "halls":
+            return table.join(self._only, "hall_id", "left_semi").select(*table.columns)
+        return table
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         if not self.increments:

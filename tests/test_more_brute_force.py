@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from hallpanel.plans import ingest, pages
+from hallpanel.plans import ingest, pages, publish
 
 from .helpers import assert_same_rows, spark_rows
 from .inbox_model import model_load, naive, table
@@ -79,7 +79,7 @@ def test_refresh_touched_halls_match_model(spark, root):
         newest[hall] = max(newest.get(hall, dt.date.min), max(dates))
     expected = [(h, m, len(d), min(d), max(d), max(d) < newest[h] - dt.timedelta(days=7))
                 for (h, m), d in months.items()]
-    df = ingest.refresh_touched_halls(spark, root)
+    df = publish.refresh_touched_halls(spark, root)
     assert_same_rows(spark_rows(df), expected, "refresh_touched_halls")
 
 

@@ -29,6 +29,22 @@ def test_report_scan_is_pruned_and_filtered(spark, sf001):
     assert set(f.split(":")[0] for f in read_schema.split(",")) == {"hall_id", "model_id", "date", "game", "medals"}
 
 
+def test_facts_are_not_shuffled_by_hall_alone_when_halls_are_many(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_row = [settings.enriched_panel, reports.event_day_results, history.rolling_medal_sums, history.unit_history,
+                  settings.setting_predict]
+        for query in by_row:
+            assert not re.search(r"hashpartitioning\(hall_id#\d+L?, \d+\)", plan(query(spark, sf001))), query.__name__
+        # Rate reports aggregate before they meet the halls.
+        text = plan(reports.model_day_rate(spark, sf001))
+        tree = text[:text.index("\n\n\n")] if "\n\n\n" in text else text
+        assert tree.index("SortMergeJoin") < tree.index("HashAggregate") < tree.index("Expand")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_series_never_shuffle_by_hall_alone(spark, sf001):
     for df in (history.rolling_medal_sums(spark, sf001), history.daily_ranks(spark, sf001),
                history.unit_history(spark, sf001)):
