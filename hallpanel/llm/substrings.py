@@ -42,7 +42,8 @@ def anchors(data: bytes) -> np.ndarray:
 
 
 def text_key(data: bytes) -> int:
-    return int(np.uint64(xxhash.xxh3_64_intdigest(data)).astype(np.int64))
+    """The hash that Spark's ``xxhash64`` gives the same text."""
+    return int(np.uint64(xxhash.xxh64_intdigest(data, 42)).astype(np.int64))
 
 
 def keyed_anchors(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray]]:
@@ -52,36 +53,45 @@ def keyed_anchors(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray
 
 def suffix_groups(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Number of each position of ``data`` (bytes); positions have equal numbers if and only if the
-    ``length`` bytes from there on are equal.  At most 63; past the end, a symbol smaller than any byte follows."""
+    ``length`` bytes from there on are equal.  At most 55; past the end, a symbol smaller than any byte follows."""
     n = len(data) + 1
     text = np.r_[data.astype(np.uint64) + np.uint64(1), np.uint64(0)]
-    # Suffix order by doubling: ranks by 4 symbols, then by 8, 16, 32 and 64.
-    padded = np.r_[text, np.zeros(64, np.uint64)]
-    key = sum((padded[k:k + n] << np.uint64(9 * (3 - k)) for k in range(4)), np.zeros(n, np.uint64))
-    for size in (4, 8, 16, 32, 64):
-        order = np.argsort(key)
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.r_[True, key[order][1:] != key[order][:-1]]).astype(np.uint64)
-        if size < 64:
-            later = np.r_[rank[size:], np.zeros(min(size, n), np.uint64)][:n]
-            key = (rank << np.uint64(32)) | later
-    last = text[order - 1].astype(np.int64)  # the Burrows-Wheeler transform
+    # Suffix order by doubling: by 7 symbols, then 14, 28 and 56.  Only tied suffixes are sorted again.
+    padded = np.r_[text, np.zeros(6, np.uint64)]
+    key = sum((padded[k:k + n] << np.uint64(9 * (6 - k)) for k in range(7)), np.zeros(n, np.uint64))
+    order, tied, rank = np.arange(n), np.arange(n), np.zeros(n + 28, np.int64)
+    for size in (7, 14, 28, 56):
+        by_key = np.argsort(key)
+        at, key = order[tied][by_key], key[by_key]
+        order[tied] = at
+        starts = np.r_[True, key[1:] != key[:-1], True]
+        rank[at] = np.maximum.accumulate(np.where(starts[:-1], tied, 0)) + 1
+        tied = tied[~(starts[:-1] & starts[1:])]
+        if size == 56 or not len(tied):
+            break
+        at = order[tied]
+        key = rank[at] << 32 | rank[at + size]
+    heads = text[order].astype(np.int16)
+    last = text[order - 1].astype(np.int16)  # the Burrows-Wheeler transform
     back = np.empty(n, np.int64)
     back[np.argsort(last, kind="stable")] = np.arange(n)
 
     border = np.zeros(n + 1, bool)
     border[0] = True
+    source = np.zeros(n, np.int32)
     low, high = np.array([0]), np.array([n])
     for _ in range(length):
         one = high - low == 1
         single = back[low[one]]
         low, high = low[~one], high[~one]
         widths = high - low
-        where = np.repeat(np.arange(len(low)), widths)
-        rows = np.arange(len(where)) - np.repeat(np.cumsum(widths) - widths, widths) + low[where]
-        _, first, times = np.unique(where * 257 + last[rows], return_index=True, return_counts=True)
-        low = np.r_[single, back[rows[first]]]
-        high = np.r_[single + 1, back[rows[first]] + times]
+        # Suffixes of one interval stay together where the same symbol precedes them.
+        moved = back[np.arange(widths.sum()) + np.repeat(low - np.cumsum(widths) + widths, widths)]
+        source[moved] = np.repeat(np.arange(1, len(low) + 1), widths)
+        at = np.flatnonzero(source)
+        starts = np.r_[True, (source[at[1:]] != source[at[:-1]]) | (heads[at[1:]] != heads[at[:-1]]), True]
+        source[moved] = 0
+        low, high = np.r_[single, at[starts[:len(at)]]], np.r_[single, at[starts[1:len(at) + 1]]] + 1
         new = ~border[high]
         low, high = low[new], high[new]
         border[high] = True
@@ -192,14 +202,15 @@ def remove_shared_substrings(docs: DataFrame) -> DataFrame:
     small_batches(docs.sparkSession)
     n_buckets = bucket_count(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("left", "removed")]
-    key = F.pandas_udf(lambda texts: pd.Series([text_key((t or "").encode()) for t in texts], dtype="int64"), "long")
-    rows = docs.select(F.struct(*kept).alias("row"), F.coalesce("doc_id", F.lit(LAST)).alias("id"), "text",
-                       key("text").alias("text_key"))
+    # Plain columns under new names: the search and the cut then read the same shuffle of the texts.
+    rows = docs.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(kept)],
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+    text, rank = F.col(f"_{kept.index('text')}"), F.coalesce(f"_{kept.index('doc_id')}", F.lit(LAST))
     # Of equal texts only the one with the smallest id needs a search; it holds all that the others have.
-    firsts = checkpointed(rows.groupBy("text_key").agg(F.min("id").alias("first")))
+    firsts = checkpointed(rows.groupBy("text_key").agg(F.min(rank).alias("first")))
     shared = shared_tokens(docs, n_buckets, keyed_anchors).select(F.col("set_key").alias("text_key"), "tokens")
-    searched = (rows.join(firsts, "text_key").where("id = first").join(shared, "text_key")
-                .select("first", "text", "tokens"))
+    placed = rows.join(firsts, "text_key")
+    searched = placed.where(rank <= F.col("first")).join(shared, "text_key").select("first", text.alias("text"), "tokens")
     runs = (searched.mapInPandas(_send_segments(n_buckets), "bucket int, anchor binary, keys binary, firsts binary, "
                                  "starts binary, sizes binary, data binary")
             .groupBy("bucket").applyInPandas(_find_runs(n_buckets), RUNS)
@@ -216,8 +227,9 @@ def remove_shared_substrings(docs: DataFrame) -> DataFrame:
             out.append((left, [{"start": int(a), "end": int(b)} for a, b in cuts]))
         return pd.DataFrame(out, columns=["left", "removed"])
 
-    joined = rows.join(firsts, "text_key").join(runs, "text_key", "left")
-    return joined.select("row.*", cut("text", F.col("id") > F.col("first"), "spans").alias("c")).select(*kept, "c.*")
+    return placed.join(runs, "text_key", "left").select(
+        *[F.col(f"_{i}").alias(c) for i, c in enumerate(kept)], cut(text, rank > F.col("first"), "spans").alias("_c")
+    ).select(*kept, "_c.*")
 
 
 def documents_without_shared_substrings(spark: SparkSession, root: str) -> DataFrame:
