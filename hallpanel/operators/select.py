@@ -54,6 +54,14 @@ def select_results(df: DataFrame, hall_id=None, start=None, end=None, model_like
     return df
 
 
+def search_halls(halls: DataFrame, terms) -> DataFrame:
+    """For each term the lowest hall_id whose name contains it, ASCII case ignored."""
+    name = ascii_lower(F.col("name"))
+    found = halls.agg(*[F.min(F.when(name.contains(ascii_lower(F.lit(term))), F.col("hall_id"))).alias(f"_{i}")
+                        for i, term in enumerate(terms)])
+    return found.select(F.explode(F.array(*found.columns)).alias("hall_id")).filter("hall_id is not null").distinct()
+
+
 def in_window(df: DataFrame, kind: str, as_of, date_col: str = "date") -> DataFrame:
     """Rows inside the inclusive date range of report ``kind`` for run date ``as_of``."""
     start, end = window_bounds(kind, as_of)

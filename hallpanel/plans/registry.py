@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ..streaming import inbox
-from . import audits, history, ingest, pages, publish, reports, settings
+from . import audits, floor, history, ingest, pages, publish, reports, settings
 
 QUERIES = {
     "hall_day_rate": reports.hall_day_rate,
@@ -22,6 +22,8 @@ QUERIES = {
     "unit_date_rate": reports.unit_date_rate,
     "unit_date_rb_rate": reports.unit_date_rb_rate,
     "model_rate_wide": reports.model_rate_wide,
+    "wide_rate_reports": reports.wide_rate_reports,
+    "report_runs": reports.report_runs,
     "star_extract": reports.star_extract,
     "extract_profile": reports.extract_profile,
     "present_values": reports.present_values,
@@ -47,6 +49,10 @@ QUERIES = {
     "active_units": history.active_units,
     "replaced_units": history.replaced_units,
     "unit_gap_audit": history.unit_gap_audit,
+    "seat_pattern_rates": floor.seat_pattern_rates,
+    "neighbour_runs": floor.neighbour_runs,
+    "new_machine_rates": floor.new_machine_rates,
+    "area_pool_ranks": floor.area_pool_ranks,
     "load_setting_specs": audits.load_setting_specs,
     "load_area_rules": audits.load_area_rules,
     "assign_area": audits.assign_area,

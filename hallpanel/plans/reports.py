@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import WINDOW_KINDS, window_bounds
+from ..functions.calendar import WINDOW_KINDS, as_date, window_bounds
 from ..functions.numeric import games_per, medal_rate
 from ..operators.cube import rate_cube, with_rates
-from ..operators.select import FAMILY, event_days, family, in_window, keep_active, select_results, star_join
+from ..operators.select import FAMILY, event_days, family, in_window, keep_active, search_halls, select_results, star_join
 from ..operators.wide import stack_reports, to_wide
+from ..sources.warehouse import join_halls
 from .common import AS_OF, named_panel, results_with_names, warehouse, with_area
 
 CUBE_COLUMNS = ["game", "medals", "bb", "rb", "medal_rate", "rb_rate", "total_rate"]
@@ -171,6 +174,70 @@ def model_rate_wide(spark: SparkSession, root: str, as_of=AS_OF, window: str = "
                        F.col("total").cast("double").alias("total"))
 
 
+def _stacked_cubes(rows: DataFrame, keys: list[str], reports: dict[str, list[str]]) -> DataFrame:
+    """The day-of-month cubes of several reports from one aggregate.
+
+    ``reports`` maps each report to its label columns.  Totals over all labels are the same in every
+    report: they are summed once and repeated for each."""
+    labels = list(dict.fromkeys(c for columns in reports.values() for c in columns))
+    sets = [[*keys, *columns, *day] for columns in [*reports.values(), []] for day in (["day"], [])]
+
+    def grouped_by(columns):
+        return reduce(lambda a, b: a & b, [F.grouping(c) == (0 if c in columns else 1) for c in labels])
+
+    report = F.when(grouped_by([]), F.array(*[F.lit(name) for name in reports]))
+    for name, columns in reports.items():
+        report = report.when(grouped_by(columns), F.array(F.lit(name)))
+    cube = rows.groupingSets(sets, *keys, *labels, "day").agg(
+        F.sum("game").alias("game"), F.sum("medals").alias("medals"), report.alias("report"),
+        grouped_by([]).alias("is_total_row"), F.grouping("day").cast("boolean").alias("is_total_col"))
+    return cube.withColumn("report", F.explode("report")).withColumn("medal_rate", medal_rate("medals", "game"))
+
+
+def wide_rate_reports(spark: SparkSession, root: str, as_of=AS_OF, target: float = 1.05, window: str = "rate_daily",
+                      substring: str = FAMILY) -> DataFrame:
+    """The area and unit rate reports with a column per day of month and a total, and for units
+    how often the rate reached ``target``, per row and (row_kind 'hits') per column."""
+    wh, rows = family_window(spark, root, window, as_of, substring)
+    rows = with_area(wh, rows).withColumn("day", F.dayofmonth("date"))
+    cells = of_known_halls(wh, _stacked_cubes(rows, ["hall_id"], {"area": ["area"], "unit": ["area", "unit_no"]}))
+    cells = cells.withColumns({"row_kind": F.when(F.col("is_total_row"), "total").otherwise("row"),
+                               "day": F.concat(F.lit("day_"), F.col("day"))})
+    days = [f"day_{i}" for i in range(1, 32)]
+    keys = ["hall_id", "report", "row_kind", "area", "unit_no"]
+    of_units = F.col("report") == "unit"
+    reached = F.size(F.filter(F.array(*days), lambda rate: rate >= target)).cast("long")
+    wide = to_wide(cells, keys, "day", days, ["medal_rate"]).withColumn("hits", F.when(of_units, reached))
+    per_column = wide.filter(of_units & (F.col("row_kind") == "row")).groupBy("hall_id", "report").agg(
+        *[F.count_if(F.col(c) >= target).cast("double").alias(c) for c in [*days, "total"]])
+    return stack_reports(wide, per_column.withColumn("row_kind", F.lit("hits"))).select(*keys, *days, "total", "hits")
+
+
+def report_runs(spark: SparkSession, root: str, as_ofs=("2025-01-15", "2025-06-20"),
+                windows=("rate_daily", "rate_standalone", "history"), halls=(), model_like: str = FAMILY) -> DataFrame:
+    """The model, area and unit rate reports for every run date and window in one run.
+
+    ``halls`` are search terms, each choosing one hall; none means all halls.  The facts are read
+    once: rows that fall into the same runs are added up before each run gets its share."""
+    wh = warehouse(spark, root)
+    rows = select_results(results_with_names(wh), model_like=model_like)
+    if halls:
+        rows = join_halls(rows, search_halls(wh.halls, halls), "left_semi")
+    runs = [(F.col("date").between(*window_bounds(kind, as_of)),
+             F.struct(as_date(as_of).alias("as_of"), F.lit(kind).alias("window_kind")))
+            for as_of in as_ofs for kind in windows]
+    rows = rows.filter(reduce(lambda a, b: a | b, [inside for inside, _ in runs]))
+    held = F.array_compact(F.array(*[F.when(inside, run) for inside, run in runs]))
+    summed = rows.groupBy("hall_id", "model_name", "unit_no", F.dayofmonth("date").alias("day"), held.alias("_runs")).agg(
+        F.sum("game").alias("game"), F.sum("medals").alias("medals"))
+    per_run = with_area(wh, summed).withColumn("_run", F.explode("_runs")).select("*", "_run.*")
+    cubes = _stacked_cubes(per_run, ["as_of", "window_kind", "hall_id"],
+                           {"model": ["model_name"], "area": ["area"], "unit": ["area", "unit_no"]})
+    return of_known_halls(wh, cubes).select(
+        "as_of", "window_kind", "report", "hall_id", "model_name", "area", "unit_no", "day", "is_total_row",
+        "is_total_col", "game", "medals", "medal_rate")
+
+
 def hall_day_rate(spark: SparkSession, root: str) -> DataFrame:
     """Medal rate per hall and date over all models, with the date's rank in its hall."""
     rows = warehouse(spark, root).unit_results
