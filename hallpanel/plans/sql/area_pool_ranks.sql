@@ -25,9 +25,7 @@ WITH rules AS (
    AND a.unit_no IS NOT DISTINCT FROM b.unit_no AND a.is_pool = b.is_pool AND b.idx BETWEEN a.idx - 6 AND a.idx
   GROUP BY ALL
 )
-SELECT a.hall_id, a.area, a.model_name, a.date, a.unit_no, a.is_pool, a.game, a.medals, a.sum7,
-       CASE WHEN a.is_pool THEN NULL WHEN a.sum7 IS NULL THEN 0 ELSE 1 + count(*) FILTER (WHERE b.sum7 < a.sum7) END AS rank_sum7,
-       CASE WHEN a.is_pool THEN NULL WHEN a.game IS NULL THEN 0 ELSE 1 + count(*) FILTER (WHERE b.game < a.game) END AS rank_game
-FROM summed a JOIN summed b ON a.hall_id = b.hall_id AND a.area = b.area AND a.model_name = b.model_name
- AND a.date = b.date AND a.is_pool = b.is_pool
-GROUP BY ALL
+SELECT *,
+  CASE WHEN is_pool THEN NULL WHEN sum7 IS NULL THEN 0 ELSE rank() OVER (peers ORDER BY sum7 NULLS LAST) END AS rank_sum7,
+  CASE WHEN is_pool THEN NULL WHEN game IS NULL THEN 0 ELSE rank() OVER (peers ORDER BY game NULLS LAST) END AS rank_game
+FROM summed WINDOW peers AS (PARTITION BY hall_id, area, model_name, date, is_pool)

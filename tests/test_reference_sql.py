@@ -22,7 +22,7 @@ def test_query_matches_reference_sql(spark, request, which, name):
 
 
 @pytest.mark.parametrize("name", ["replaced_units", "unit_gap_audit", "area_rule_audit", "assign_area",
-                                  "hall_last_digit_rate", "report_window"])
+                                  "hall_last_digit_rate", "report_window", "new_machine_rates", "area_pool_ranks"])
 def test_larger_tables_match_reference_sql(spark, name):
     from .conftest import data_dir
 
