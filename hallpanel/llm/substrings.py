@@ -24,7 +24,7 @@ from .similarity import mix
 
 LENGTH = 50
 GRAM = 16
-SUFFIXES_AT_ONCE = 1_500_000
+SUFFIXES_AT_ONCE = 100_000  # their arrays stay in the processor's cache
 LAST = (1 << 63) - 1  # stands for a null id
 RUNS = "bucket int, keys binary, start binary, stop binary"
 
