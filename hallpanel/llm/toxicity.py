@@ -89,8 +89,10 @@ def features(words: Iterable[str]) -> set[str]:
     return out
 
 
-def fit_lexicon(samples: Iterable[tuple[int, int, str]], min_texts: int = 3) -> Lexicon:
-    """Choose terms from ``(toxic, n_words, distinct folded words)``.
+def fit_lexicon(samples: Iterable[tuple[int, int, str]], prior: float, clean_weight: float = 1.0,
+                min_texts: int = 3) -> Lexicon:
+    """Choose terms from ``(toxic, n_words, distinct folded words)``.  ``clean_weight``: for how many clean
+    texts one in ``samples`` stands, if a toxic one stands for one.
 
     Terms at least ten times likelier in toxic texts are taken in order of their evidence, the longer
     of equals first, if they explain ``min_texts`` toxic texts that no earlier term does (and thrice
@@ -121,11 +123,11 @@ def fit_lexicon(samples: Iterable[tuple[int, int, str]], min_texts: int = 3) ->
     for term in ranked:
         strong = counts[term] * math.log(likelier(term)) >= EVIDENCE and len(terms) < MAX_TERMS
         related = any(term.strip().startswith(t.strip()) or t.strip().startswith(term.strip()) for t in terms)
-        new = len(holders[term] - explained)
-        if new >= max(min_texts, 3 * in_clean[term]) or strong and not related and counts[term] >= 20 * in_clean[term]:
+        new, chance = len(holders[term] - explained), clean_weight * in_clean[term]
+        if new >= max(min_texts, 3 * chance) or strong and not related and counts[term] >= 20 * chance:
             terms[term] = (counts[term] / (len(toxic) + 1), (in_clean[term] + 0.5) / clean_words)
             explained |= holders[term]
-    return Lexicon(terms, (len(toxic) + 1) / (len(clean) + 1))
+    return Lexicon(terms, prior)
 
 
 def _folded_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,10 +142,13 @@ def _folded_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Fit on ``docs (doc_id, text)`` with ``labels (doc_id, toxic)``; rows without a label count for
-    nothing.  At most ``TOXIC_ROWS`` toxic and ``CLEAN_ROWS`` clean labels are used, those with the
-    smallest hashes, and one of each group of copies."""
+    nothing.  Terms come from at most ``TOXIC_ROWS`` toxic and ``CLEAN_ROWS`` clean labels, those with the
+    smallest hashes, and one of each group of copies.  The prior comes from all labels, and clean texts
+    weigh as many as they stand for, so that scores mean the same for corpora of any size."""
     small_batches(docs.sparkSession)
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").distinct()
+    totals = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     order = F.xxhash64(F.lit("lexicon"), "doc_id")
     chosen = known.where("toxic = 1").orderBy(order).limit(TOXIC_ROWS).unionAll(
         known.where("toxic = 0").orderBy(order).limit(CLEAN_ROWS))
@@ -151,7 +156,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
                .mapInPandas(_folded_samples, "toxic int, n_words long, words string, copy long")
                .groupBy("toxic", "copy").agg(F.min(F.struct("n_words", "words")).alias("s"))
                .select("toxic", "s.n_words", "s.words"))
-    return fit_lexicon(sorted(tuple(row) for row in samples.toLocalIterator()))
+    return fit_lexicon(sorted(tuple(row) for row in samples.toLocalIterator()), (n_toxic + 1) / (n_clean + 1),
+                       max(1, n_clean / CLEAN_ROWS) / max(1, n_toxic / TOXIC_ROWS))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7) -> DataFrame:

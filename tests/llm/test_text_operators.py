@@ -163,6 +163,26 @@ def test_learned_lexicon_finds_held_out_texts(spark):
     assert found.where("predicted != if(doc_id % 4 = 0, 1, 0)").count() == 0
 
 
+def test_lexicon_means_the_same_when_labels_are_sampled(spark, monkeypatch):
+    # Every toxic text holds "grubble"; "wobbly" stands in a fifth of them and in one of 60 clean ones.
+    rows = [(i, long_text(i % 300, 40) + (" grubble" if i % 10 == 0 else "")
+             + (" wobbly" if i % 50 == 0 or i % 60 == 1 else ""), None, None) for i in range(3000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 == 0, 1).otherwise(0).alias("toxic"))
+    whole = toxicity.learn_lexicon(docs, labels)
+    monkeypatch.setattr(toxicity, "TOXIC_ROWS", 200)
+    monkeypatch.setattr(toxicity, "CLEAN_ROWS", 400)
+    sampled = toxicity.learn_lexicon(docs, labels)
+    assert sampled.prior == whole.prior == pytest.approx(1 / 9, rel=0.01)
+    assert sampled.terms.keys() == whole.terms.keys()
+
+
+def test_sampled_clean_texts_count_for_those_they_stand_for():
+    samples = [(1, 2, f"wobbly t{i}") for i in range(20)] + [(0, 2, f"c{i}" + " wobbly" * (i < 2)) for i in range(400)]
+    assert any("wob" in term for term in toxicity.fit_lexicon(samples, 0.1).terms)
+    assert not toxicity.fit_lexicon(samples, 0.1, clean_weight=5).terms
+
+
 def test_mixing(docs, no_docs, spark):
     many = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), (F.col("id") % 3).cast("string").alias("source"))
     mixed = mixing.mix_sources(many, F.col("doc_id") % 50 + 1)
