@@ -2,12 +2,14 @@
 
 Calls and results meet in a join on conversation and call id.  Each conversation then becomes one
 canonical JSON record: its calls in topological order of their dependencies, each with its result
-and with the faults that its arguments have under the tool's schema.
+and with the faults that its arguments have under the tool's schema.  Where several calls or several
+results share an id, all stay: they are matched in order of their turns and marked as ambiguous.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from graphlib import CycleError, TopologicalSorter
 
 import pandas as pd
@@ -53,11 +55,13 @@ def argument_faults(tool: str | None, arguments: str | None, schemas: dict[str,
 
 def call_order(calls: list[dict]) -> tuple[list[int], bool]:
     """Positions of ``calls`` (by turn, then id) with each call after those it needs, and whether that
-    worked; calls in a cycle keep their order.  Needed ids that no call has are ignored."""
+    worked; calls in a cycle keep their order.  Needed ids that no call has are ignored; of several calls
+    with a needed id, the last one before the call counts, or else the first."""
     by_id: dict = {}
     for i, call in enumerate(calls):
-        by_id.setdefault(call["call_id"], i)
-    sorter = TopologicalSorter({i: [by_id[d] for d in call["needs"] if d in by_id] for i, call in enumerate(calls)})
+        by_id.setdefault(call["call_id"], []).append(i)
+    sorter = TopologicalSorter({i: [by_id[d][max(0, bisect_left(by_id[d], i) - 1)] for d in call["needs"] if d in by_id]
+                                for i, call in enumerate(calls)})
     try:
         sorter.prepare()
     except CycleError:
@@ -70,14 +74,35 @@ def call_order(calls: list[dict]) -> tuple[list[int], bool]:
     return order, True
 
 
+def by_turn(row: dict) -> tuple:
+    """Sort key: turn, null last, then everything else."""
+    return row["turn"] is None, row["turn"] or 0, row["call_id"] or "", canonical(row)
+
+
+def match_results(calls: list[dict], results: list[dict]) -> list[dict]:
+    """``calls`` of one id by turn, each with its ``results``.  A result answers the first call up to its turn that
+    has none yet, or else the last such call; results before all calls answer the first."""
+    calls = [{**c, "results": [], "ambiguous": max(len(calls), len(results)) > 1} for c in sorted(calls, key=by_turn)]
+    begun = waiting = 0
+    for result in sorted(results, key=by_turn):
+        while begun < len(calls) and (result["turn"] is None or calls[begun]["turn"] is not None
+                                      and calls[begun]["turn"] <= result["turn"]):
+            begun += 1
+        at = waiting if waiting < max(begun, 1) else max(begun, 1) - 1
+        calls[at]["results"].append(result["content"])
+        waiting = max(waiting, at + 1)
+    return calls
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One record per conversation from ``calls (conv_id, turn, call_id, tool, arguments, needs)`` and
     ``results (conv_id, turn, call_id, content)``.
 
-    Returns ``conv_id, n_calls, n_answered, n_faulty, n_unasked`` (results without a call), ``ordered``
-    (false if dependencies form a cycle) and ``record``.  Repeated rows and repeated ids count once,
-    the earliest first; rows with a null conversation or call id link with nothing and each form a
-    record or an unasked result under a null ``conv_id``.  Other columns are ignored.
+    Returns ``conv_id, n_calls, n_answered, n_faulty, n_unasked`` (results without a call), ``n_ambiguous``
+    (calls whose id has several calls or results), ``ordered`` (false if dependencies form a cycle) and
+    ``record``.  Only fully equal rows count once.  A call's further results stand under ``further``.  Rows
+    with a null conversation or call id link with nothing and each form a record or an unasked result under
+    a null ``conv_id``.  Other columns are ignored.
     """
     def keyed(rows: DataFrame, *columns: str) -> DataFrame:
         # Rows without an id get a key of their own, so that they neither meet nor pile up in one group.
@@ -85,18 +110,18 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         return rows.select("conv_id", F.when(F.col("conv_id").isNull(), own).alias("own"), "call_id",
                            F.coalesce(F.col("call_id").cast("string"), own).alias("link"), *columns)
 
-    def first_of(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return rows.groupBy("conv_id", "own", "link").agg(F.min(F.struct(*columns, "call_id")).alias(name))
+    def all_of(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        return rows.distinct().groupBy("conv_id", "own", "link").agg(F.collect_list(F.struct(*columns, "call_id")).alias(name))
 
     needs = F.coalesce("needs", F.array().cast("array<string>")).alias("needs")
-    asked = first_of(keyed(calls.withColumn("needs", needs), "turn", "tool", "arguments", "needs"),
-                     "call", "turn", "tool", "arguments", "needs")
-    answered = first_of(keyed(results, "turn", "content"), "result", "turn", "content").withColumnRenamed("own", "own2")
+    asked = all_of(keyed(calls.withColumn("needs", needs), "turn", "tool", "arguments", "needs"),
+                   "calls", "turn", "tool", "arguments", "needs")
+    answered = all_of(keyed(results, "turn", "content"), "results", "turn", "content").withColumnRenamed("own", "own2")
     grouped = (asked.join(answered, ["conv_id", "link"], "full")
                .groupBy("conv_id", F.coalesce("own", "own2").alias("own"))
-               .agg(F.collect_list(F.struct("call", "result")).alias("items")))
+               .agg(F.collect_list(F.struct("calls", "results")).alias("items")))
 
-    @F.pandas_udf("n_calls int, n_answered int, n_faulty int, n_unasked int, ordered boolean, record string")
+    @F.pandas_udf("n_calls int, n_answered int, n_faulty int, n_unasked int, n_ambiguous int, ordered boolean, record string")
     def record(conv: pd.Series, groups: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([make_record(c, items, schemas) for c, items in zip(conv, groups, strict=True)])
 
@@ -105,16 +130,23 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
 
 def make_record(conv_id, items, schemas: dict[str, dict]) -> dict:
-    asked = sorted(({**i["call"], "result": i["result"]} for i in items if i["call"] is not None),
-                   key=lambda c: (c["turn"] is None, c["turn"] or 0, c["call_id"] or "", canonical(c["arguments"])))
+    def rows(found) -> list[dict]:
+        return [] if found is None else [{k: list(v) if k == "needs" else v for k, v in row.items()} for row in found]
+
+    linked = [(rows(i["calls"]), rows(i["results"])) for i in items]
+    asked = sorted((c for calls, results in linked if calls for c in match_results(calls, results)), key=by_turn)
     order, ordered = call_order(asked)
     out = []
     for call in (asked[i] for i in order):
         arguments, wrong = argument_faults(call["tool"], call["arguments"], schemas)
-        out.append({"id": call["call_id"], "tool": call["tool"], "arguments": arguments, "faults": wrong,
-                    "result": None if call["result"] is None else call["result"]["content"]})
-    unasked = sorted(({"id": i["result"]["call_id"], "result": i["result"]["content"]} for i in items if i["call"] is None),
+        entry = {"id": call["call_id"], "tool": call["tool"], "arguments": arguments, "faults": wrong,
+                 "result": call["results"][0] if call["results"] else None}
+        if call["ambiguous"]:
+            entry |= {"ambiguous": True, "further": call["results"][1:]}
+        out.append(entry)
+    unasked = sorted(({"id": r["call_id"], "result": r["content"]} for calls, results in linked if not calls for r in results),
                      key=canonical)
-    return {"n_calls": len(out), "n_answered": sum(c["result"] is not None for c in out),
-            "n_faulty": sum(bool(c["faults"]) for c in out), "n_unasked": len(unasked), "ordered": ordered,
+    return {"n_calls": len(out), "n_answered": sum(any(r is not None for r in c["results"]) for c in asked),
+            "n_faulty": sum(bool(c["faults"]) for c in out), "n_unasked": len(unasked),
+            "n_ambiguous": sum(c["ambiguous"] for c in asked), "ordered": ordered,
             "record": canonical({"conversation": conv_id, "calls": out, "unasked": unasked})}

@@ -1,6 +1,7 @@
 """Text operators against brute-force versions.  All texts here are made up for the tests."""
 
 import hashlib
+import json
 import re
 from collections import Counter
 
@@ -253,6 +254,19 @@ def test_tool_calls(spark):
     assert (None, 1) in found and (None, 0) in found
 
 
+def test_reused_call_ids_lose_no_rows(spark):
+    calls = spark.createDataFrame(
+        [(1, 1, "a", "t", '{"x":1}', []), (1, 1, "a", "t", '{"x":1}', []), (1, 1, "a", "t", '{"x":2}', []), (1, 5, "a", "t", '{"x":3}', ["a"]),
+         (2, 1, "a", "t", "{}", [])], "conv_id long, turn int, call_id string, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, 2, "a", "r2"), (1, 3, "a", "r3"), (1, 4, "a", "r4"), (1, 6, "a", "r6"), (2, 2, "a", "only")],
+                                    "conv_id long, turn int, call_id string, content string")
+    found = {r.conv_id: r for r in toolcalls.link_tool_calls(calls, results, {"t": {}}).collect()}
+    assert (found[1].n_calls, found[1].n_answered, found[1].n_ambiguous, found[1].ordered) == (3, 3, 3, True)
+    assert [(c["arguments"]["x"], c["result"], c["further"]) for c in json.loads(found[1].record)["calls"]] == [
+        (1, "r2", []), (2, "r3", ["r4"]), (3, "r6", [])]
+    assert found[2].n_ambiguous == 0 and "ambiguous" not in found[2].record
+
+
 def test_digest_of_nothing_left(spark):
     docs = spark.createDataFrame([(1, "x" * 60), (2, "x" * 60)], "doc_id long, text string")
     left = {r.doc_id: bytes(r.left) for r in substrings.remove_shared_substrings(docs).collect()}
