@@ -94,9 +94,11 @@ def match_results(calls: list[dict], results: list[dict]) -> list[dict]:
     return calls
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One record per conversation from ``calls (conv_id, turn, call_id, tool, arguments, needs)`` and
-    ``results (conv_id, turn, call_id, content)``.
+def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict],
+                    messages: DataFrame | None = None) -> DataFrame:
+    """One record per conversation from ``calls (conv_id, turn, call_id, tool, arguments, needs)``,
+    ``results (conv_id, turn, call_id, content)`` and ``messages (conv_id, turn, role, text)``, the turns that
+    are neither.
 
     Returns ``conv_id, n_calls, n_answered, n_faulty, n_unasked`` (results without a call), ``n_ambiguous``
     (calls whose id has several calls or results), ``ordered`` (false if dependencies form a cycle) and
@@ -117,9 +119,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     asked = all_of(keyed(calls.withColumn("needs", needs), "turn", "tool", "arguments", "needs"),
                    "calls", "turn", "tool", "arguments", "needs")
     answered = all_of(keyed(results, "turn", "content"), "results", "turn", "content").withColumnRenamed("own", "own2")
-    grouped = (asked.join(answered, ["conv_id", "link"], "full")
-               .groupBy("conv_id", F.coalesce("own", "own2").alias("own"))
-               .agg(F.collect_list(F.struct("calls", "results")).alias("items")))
+    linked = (asked.join(answered, ["conv_id", "link"], "full")
+              .select("conv_id", F.coalesce("own", "own2").alias("own"), "calls", "results"))
+    if messages is None:
+        linked = linked.withColumn("message", F.lit(None).cast("struct<turn: int, role: string, text: string>"))
+    else:
+        said = F.struct("turn", "role", "text")
+        own = F.when(F.col("conv_id").isNull(), F.md5(F.to_json(said)))
+        linked = linked.unionByName(messages.select("conv_id", own.alias("own"), said.alias("message")).distinct(),
+                                    allowMissingColumns=True)
+    grouped = linked.groupBy("conv_id", "own").agg(F.collect_list(F.struct("calls", "results", "message")).alias("items"))
 
     @F.pandas_udf("n_calls int, n_answered int, n_faulty int, n_unasked int, n_ambiguous int, ordered boolean, record string")
     def record(conv: pd.Series, groups: pd.Series) -> pd.DataFrame:
@@ -134,6 +143,8 @@ def make_record(conv_id, items, schemas: dict[str, dict]) -> dict:
         return [] if found is None else [{k: list(v) if k == "needs" else v for k, v in row.items()} for row in found]
 
     linked = [(rows(i["calls"]), rows(i["results"])) for i in items]
+    said = sorted((i["message"] for i in items if i["message"] is not None),
+                  key=lambda m: (m["turn"] is None, m["turn"] or 0, canonical(m)))
     asked = sorted((c for calls, results in linked if calls for c in match_results(calls, results)), key=by_turn)
     order, ordered = call_order(asked)
     out = []
@@ -149,4 +160,5 @@ def make_record(conv_id, items, schemas: dict[str, dict]) -> dict:
     return {"n_calls": len(out), "n_answered": sum(any(r is not None for r in c["results"]) for c in asked),
             "n_faulty": sum(bool(c["faults"]) for c in out), "n_unasked": len(unasked),
             "n_ambiguous": sum(c["ambiguous"] for c in asked), "ordered": ordered,
-            "record": canonical({"conversation": conv_id, "calls": out, "unasked": unasked})}
+            "record": canonical({"conversation": conv_id, "calls": out, "unasked": unasked}
+                                | ({"messages": said} if said else {}))}
