@@ -236,6 +236,16 @@ def test_wrapper_tells_slots_from_fixed_texts(spark):
     assert texts == Counter({"": 1, "alone": 2} | {"\n\n".join([f"T{i}", *(f"{i} {k}" for k in range(i + 1))]): 1 for i in range(4)})
 
 
+def test_wrappers_work_beside_and_inside_article_elements(spark):
+    plain = "<body><div><h2>Welcome</h2><p>Text {0}</p></div></body>"
+    article = "<body><article><p>Story {0}</p><h4>Thanks for reading</h4></article></body>"
+    rows = [(f"http://h.example/{i}", (article if i > 3 else plain).format(i)) for i in range(8)]
+    rows += [("http://copies.example/", article.format("again"))] * 3
+    found = extraction.extract_text(spark.createDataFrame(rows, "url string, html string"))
+    assert Counter(r.text for r in found.collect()) == Counter(
+        {f"Text {i}": 1 for i in range(4)} | {f"Story {i}": 1 for i in range(4, 8)} | {"Story again\n\nThanks for reading": 3})
+
+
 def test_tool_calls(spark):
     calls = spark.createDataFrame(
         [(1, 3, "b", "add", '{"y":1,"x":2}', ["a"]), (1, 5, "a", "add", '{"x":"1"}', []), (1, 5, "a", "add", '{"x":"1"}', []),
