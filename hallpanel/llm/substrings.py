@@ -5,6 +5,9 @@ and neighbours mostly travel together as one segment.  Only segments whose hash
 are sent.  Each task sorts the suffixes of its distinct segments and forms their Burrows-Wheeler transform.
 Breadth-first backward extension from the empty string then finds the borders between suffixes in the order of
 the length that they have in common, and stops at 50: suffixes without a border between them share 50 bytes.
+
+Segments of a passage that very many texts hold would all meet in one task.  Their strings are dealt out one by
+one instead: an aggregate finds the first text of each, and a join takes it back to the texts.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from .similarity import mix
 LENGTH = 50
 GRAM = 16
 SUFFIXES_AT_ONCE = 100_000  # their arrays stay in the processor's cache
+FREQUENT = 10_000  # texts whose segments with equal hashes may meet in one task
+POSITIONS_AT_ONCE = 200_000  # strings that a task collects before it deals them out
 LAST = (1 << 63) - 1  # stands for a null id
 RUNS = "bucket int, keys binary, start binary, stop binary"
 
@@ -121,7 +126,7 @@ def _send_segments(n_buckets: int):
         pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             found: dict[int, list] = {}
-            for first, text, tokens in zip(batch["first"], batch["text"], batch["tokens"], strict=True):
+            for first, text, tokens in zip(batch["first"], batch["text"], batch["rare"], strict=True):
                 data = text.encode()
                 least = anchors(data)
                 edges = np.flatnonzero(np.r_[True, least[1:] != least[:-1], True])
@@ -178,6 +183,38 @@ def _find_runs(n_buckets: int):
     return find
 
 
+def _deal_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per distinct string of frequent hashes, with the places ``(text key, first, start)`` that hold it."""
+    def rows() -> pd.DataFrame:
+        return pd.DataFrame([(string, min(places[1::3]), max(places[1::3]), np.array(places, np.int64).tobytes())
+                             for string, places in held.items()], columns=["string", "first", "last", "places"])
+
+    held: dict[bytes, list[int]] = {}
+    size = 0
+    for batch in batches:
+        for first, text, tokens in zip(batch["first"], batch["text"], batch["often"], strict=True):
+            data = text.encode()
+            key = text_key(data)
+            for start in np.flatnonzero(np.isin(anchors(data), np.frombuffer(tokens, np.uint64))).tolist():
+                held.setdefault(data[start:start + LENGTH], []).extend((key, first, start))
+                size += 1
+            if size > POSITIONS_AT_ONCE:
+                yield rows()
+                held, size = {}, 0
+    if held:
+        yield rows()
+
+
+def _later_places(by_text: int):
+    def later(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                places = [np.frombuffer(p, np.int64).reshape(-1, 3) for p in batch["places"]]
+                keys, _, start = np.concatenate([p[p[:, 1] > least] for p, least in zip(places, batch["least"], strict=True)]).T
+                yield packed((keys % by_text).astype(np.int32), by_text, keys=keys, start=start, stop=start + LENGTH)
+    return later
+
+
 def _merge_runs(rows: pd.DataFrame) -> pd.DataFrame:
     keys, start, stop = (unpacked(rows[c], np.int64) for c in ("keys", "start", "stop"))
     order = np.lexsort((start, keys))
@@ -191,13 +228,13 @@ def _merge_runs(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out.items(), columns=["text_key", "spans"])
 
 
-def remove_shared_substrings(docs: DataFrame) -> DataFrame:
+def remove_shared_substrings(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Cut every byte of ``docs (doc_id, text, ...)`` that lies in a 50-byte string which also starts in a document
     with a smaller id.  All strings are judged on the input.
 
     Adds ``left``, the remaining UTF-8 bytes, and ``removed``, the cut ``(start, end)`` in bytes of the original;
     such columns are replaced.  Null texts count as empty.  Null ids rank last; rows with equal ids are not cut for
-    each other.
+    each other.  Strings whose hash more than ``frequent`` texts hold are compared one by one.
     """
     small_batches(docs.sparkSession)
     n_buckets = bucket_count(docs.sparkSession)
@@ -208,13 +245,25 @@ def remove_shared_substrings(docs: DataFrame) -> DataFrame:
     text, rank = F.col(f"_{kept.index('text')}"), F.coalesce(f"_{kept.index('doc_id')}", F.lit(LAST))
     # Of equal texts only the one with the smallest id needs a search; it holds all that the others have.
     firsts = checkpointed(rows.groupBy("text_key").agg(F.min(rank).alias("first")))
-    shared = shared_tokens(docs, n_buckets, keyed_anchors).select(F.col("set_key").alias("text_key"), "tokens")
+    @F.pandas_udf("rare binary, often binary")
+    def by_frequency(tokens: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        split = ((np.frombuffer(t, np.uint64), np.frombuffer(c, np.uint32) > frequent) for t, c in zip(tokens, counts, strict=True))
+        return pd.DataFrame([(t[~often].tobytes(), t[often].tobytes()) for t, often in split], columns=["rare", "often"])
+
+    shared = (shared_tokens(docs, n_buckets, keyed_anchors)
+              .select(F.col("set_key").alias("text_key"), by_frequency("tokens", "counts").alias("t")).select("text_key", "t.*"))
     placed = rows.join(firsts, "text_key")
-    searched = placed.where(rank <= F.col("first")).join(shared, "text_key").select("first", text.alias("text"), "tokens")
-    runs = (searched.mapInPandas(_send_segments(n_buckets), "bucket int, anchor binary, keys binary, firsts binary, "
-                                 "starts binary, sizes binary, data binary")
-            .groupBy("bucket").applyInPandas(_find_runs(n_buckets), RUNS)
-            .groupBy("bucket").applyInPandas(_merge_runs, "text_key long, spans array<array<long>>"))
+    searched = placed.where(rank <= F.col("first")).join(shared, "text_key").select("first", text.alias("text"), "rare", "often")
+    alone = (searched.mapInPandas(_send_segments(n_buckets), "bucket int, anchor binary, keys binary, firsts binary, "
+                                  "starts binary, sizes binary, data binary")
+             .groupBy("bucket").applyInPandas(_find_runs(n_buckets), RUNS))
+    dealt = searched.where(F.octet_length("often") > 0).mapInPandas(
+        _deal_strings, "string binary, first long, last long, places binary")
+    earliest = (dealt.groupBy("string").agg(F.min("first").alias("least"), F.max("last").alias("latest"))
+                .where("least < latest").select("string", "least"))
+    again = (dealt.select("string", "places").join(earliest, "string")
+             .mapInPandas(_later_places(max(1, n_buckets // BUCKETS_PER_TASK)), RUNS))
+    runs = alone.unionAll(again).groupBy("bucket").applyInPandas(_merge_runs, "text_key long, spans array<array<long>>")
 
     @F.pandas_udf("left binary, removed array<struct<start: long, end: long>>")
     def cut(texts: pd.Series, copies: pd.Series, spans: pd.Series) -> pd.DataFrame:

@@ -95,7 +95,8 @@ def test_links_reach_through_chains(spark):
     assert [r.component_id for r in found] == [0]
 
 
-def test_shared_substrings(docs, no_docs):
+@pytest.mark.parametrize("frequent", [substrings.FREQUENT, 2, 1])
+def test_shared_substrings(docs, no_docs, frequent):
     texts = [((1 << 62) if i is None else i, (t or "").encode()) for i, t, _ in ROWS]
     first: dict = {}
     for i, data in texts:
@@ -108,9 +109,9 @@ def test_shared_substrings(docs, no_docs):
             if first[data[k:k + 50]] < i:
                 cut[k:k + 50] = b"\1" * 50
         expected[None if i == 1 << 62 else i, bytes(c for c, gone in zip(data, cut, strict=True) if not gone)] += 1
-    found = substrings.remove_shared_substrings(docs)
+    found = substrings.remove_shared_substrings(docs, frequent)
     assert Counter((r.doc_id, bytes(r.left)) for r in found.collect()) == expected
-    assert substrings.remove_shared_substrings(no_docs).count() == 0
+    assert substrings.remove_shared_substrings(no_docs, frequent).count() == 0
 
 
 def test_repeated_lines(docs, no_docs):
