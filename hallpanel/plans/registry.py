@@ -77,6 +77,7 @@ QUERIES = {
     "page_table_rows": pages.page_table_rows,
     "unit_list_rows": pages.unit_list_rows,
     "pages_to_snapshots": pages.pages_to_snapshots,
+    "pages_to_warehouse": pages.pages_to_warehouse,
     "unit_list_pages_to_snapshots": pages.unit_list_pages_to_snapshots,
     "snapshot_page_reconcile": pages.snapshot_page_reconcile,
     "publish_report": publish.publish_report,

@@ -52,13 +52,6 @@ def read_snapshot_folder(spark, folder: str, glob: str = "*.csv") -> DataFrame:
     return folder_arrivals(raw)
 
 
-def read_written_snapshots(spark, folder: str) -> DataFrame:
-    """The snapshot files that ``write_snapshot_files`` wrote under ``folder`` as inbox rows."""
-    raw = spark.read.text(folder, wholetext=True)
-    return raw.select("file_name", F.col("_metadata.file_modification_time").alias("arrived_at"),
-                      F.col("value").alias("body"))
-
-
 def parse_file_names(files: DataFrame) -> DataFrame:
     """One row per distinct file name: prefecture, hall name and date, or nulls and
     ``valid`` false when the name does not follow the convention or the date is not real."""

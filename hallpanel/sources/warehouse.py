@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 HALL_SLOTS = 8
 
 # The tables loads may add rows to.
-APPENDABLE = ("unit_results", "machine_models", "halls", "quarantine", "load_log")
+APPENDABLE = ("unit_results", "machine_models", "halls", "quarantine", "load_log", "unresolved_rows")
 
 RESULTS_SCHEMA = T.StructType([
     T.StructField("result_id", T.LongType()),

@@ -8,7 +8,7 @@ from hallpanel.cli import run_query
 from hallpanel.plans import history, ingest, pages, publish, reports
 from hallpanel.plans.ingest import load_inbox
 from hallpanel.session import run_dir
-from hallpanel.sources.snapshots import read_written_snapshots
+from hallpanel.sources.snapshots import read_snapshot_folder
 from hallpanel.sources.warehouse import Warehouse
 
 from .helpers import assert_same_rows, spark_rows
@@ -80,7 +80,7 @@ def test_pages_reach_the_warehouse_through_files(spark, sf001, wh):
     unique = spark.read.parquet(f"{sf001}/halls.parquet").groupBy(F.col("name").alias("hall_name")).agg(
         F.min("hall_id").alias("hall_id"), F.count("*").alias("n")).filter("n = 1")
     fresh = rows.join(unique, "hall_name").join(wh.unit_results, ["hall_id", "unit_no", "date"], "left_anti")
-    inserted = load_inbox(wh, read_written_snapshots(spark, folder))
+    inserted = load_inbox(wh, read_snapshot_folder(spark, folder))
     columns = ["hall_id", "unit_no", "date", "model_name", "game", "bb", "rb", "medals"]
     assert_same_rows(spark_rows(inserted, columns), spark_rows(fresh, columns), "pages")
     outcome = wh.appended("quarantine")
