@@ -10,11 +10,13 @@ wins.  Existing rows are never rewritten.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import ascii_lower
+from ..session import checkpointed
 from ..sources.snapshots import parse_file_names, parse_snapshots
 from ..sources.warehouse import catalogue
 
@@ -76,41 +78,36 @@ def stage_inbox(files: DataFrame, halls: DataFrame, prefectures: DataFrame, alia
     return Batch(arrivals=arrivals, lines=staged)
 
 
-def existing_keys(results: DataFrame, keys: DataFrame, date_range=None) -> DataFrame:
+def existing_keys(results: DataFrame, keys: DataFrame) -> DataFrame:
     """The warehouse keys among ``keys``: a semi join that only scans the key columns of
-    the facts; the (small) batch side is broadcast when Spark's size check allows.  With
-    ``date_range`` (the batch's first and last date) the filter reaches the scan, so row
-    groups and month partitions outside the batch's dates are skipped."""
-    facts = results.select(*KEY)
-    if date_range is not None:
-        facts = facts.filter(F.col("date").between(F.lit(date_range[0]), F.lit(date_range[1])))
-    return facts.join(keys.select(*KEY).distinct(), KEY, "left_semi")
+    the facts; the (small) batch side is broadcast when Spark's size check allows."""
+    return results.select(*KEY).join(keys.select(*KEY).distinct(), KEY, "left_semi")
 
 
-def classify_lines(batch: Batch, results: DataFrame, date_range=None) -> DataFrame:
+def classify_lines(batch: Batch, results: DataFrame) -> DataFrame:
     """Loaded batch lines with ``outcome``: inserted, skipped_existing or skipped_repeat."""
     lines = batch.loaded_lines
-    known = existing_keys(results, lines, date_range).withColumn("_existing", F.lit(True))
+    known = existing_keys(results, lines).withColumn("_existing", F.lit(True))
     marked = lines.join(known, KEY, "left")
     outcome = F.when(F.col("_existing").isNotNull(), "skipped_existing") \
         .when(F.col("line_rank") == 1, "inserted").otherwise("skipped_repeat")
     return marked.withColumn("outcome", outcome).drop("_existing")
 
 
-def new_rows(batch: Batch, results: DataFrame, date_range=None) -> DataFrame:
+def new_rows(batch: Batch, results: DataFrame) -> DataFrame:
     """The lines that become warehouse rows: first line of each key not yet stored."""
-    return classify_lines(batch, results, date_range).filter(F.col("outcome") == "inserted")
+    return classify_lines(batch, results).filter(F.col("outcome") == "inserted")
 
 
-def date_range(batch: Batch):
-    """(first, last) date of the loading files, a single row brought to the driver."""
-    row = batch.arrivals.filter("loaded").agg(F.min("date"), F.max("date")).first()
-    return None if row[0] is None else (row[0], row[1])
+def months(batch: Batch) -> list[str]:
+    """The months, as yyyy-MM, for which loading files bring lines."""
+    rows = batch.arrivals.filter("loaded").select(F.date_format("date", "yyyy-MM").alias("month")).distinct().collect()
+    return sorted(r["month"] for r in rows)
 
 
-def ingest_audit(batch: Batch, results: DataFrame, date_range=None) -> DataFrame:
+def ingest_audit(batch: Batch, results: DataFrame) -> DataFrame:
     """Per arrival: loaded or the first failing reason, data lines and line outcomes."""
-    counts = classify_lines(batch, results, date_range).groupBy(*ARRIVAL).agg(
+    counts = classify_lines(batch, results).groupBy(*ARRIVAL).agg(
         *[F.count_if(F.col("outcome") == o).alias(o) for o in ("inserted", "skipped_existing", "skipped_repeat")])
     out = batch.arrivals.join(counts, ARRIVAL, "left")
     return out.select(*ARRIVAL, "loaded", "reason", "data_lines",
@@ -155,9 +152,16 @@ def next_id(df: DataFrame, column: str) -> int:
 def assign_new_ids(new: DataFrame, column: str, first_id: int, order: list[str]) -> DataFrame:
     """Consecutive ids from ``first_id`` for the new dimension members, in ``order``.
 
-    The members are the distinct unseen names of one load, a catalogue-sized set, so
-    numbering them in one ordered window is cheap."""
-    return new.withColumn(column, (F.row_number().over(Window.orderBy(*order)) + F.lit(first_id - 1)).cast("long"))
+    The members are sorted across partitions and stored.  Each is then numbered within its own partition, after
+    the members of all partitions before it, so no task sees more than one partition."""
+    placed = checkpointed(new.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    partition, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    counts = placed.groupBy(partition.alias("_partition")).count().sort("_partition").collect()
+    starts = accumulate((r["count"] for r in counts), initial=first_id)
+    offsets = placed.sparkSession.createDataFrame(
+        [(r["_partition"], start) for r, start in zip(counts, starts)], "_partition long, _start long")
+    return placed.withColumn("_partition", partition).join(F.broadcast(offsets), "_partition") \
+        .withColumn(column, F.col("_start") + row).drop("_partition", "_place", "_start")
 
 
 def upsert_models(models: DataFrame, candidate_names: DataFrame) -> DataFrame:

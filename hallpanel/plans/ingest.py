@@ -102,7 +102,7 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     wh = open_for_loads(spark, root)
     batch = staged_batch(wh, None, run_dir(spark, "inbox-batch"))
     quarantine(wh, batch, wh.snapshot_files, utc_now())
-    return ing.ingest_audit(batch, wh.unit_results, ing.date_range(batch))
+    return ing.ingest_audit(batch, wh.results_of_months(ing.months(batch)))
 
 
 def utc_now() -> dt.datetime:
@@ -125,11 +125,11 @@ def ingest_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return ing.ingest_conflicts(stage(wh), with_model_name(wh.unit_results, wh.machine_models))
 
 
-def loaded_rows(wh: Warehouse, batch: ing.Batch, date_range=None) -> tuple[DataFrame, DataFrame]:
+def loaded_rows(wh: Warehouse, batch: ing.Batch) -> tuple[DataFrame, DataFrame]:
     """(rows to insert with model ids, the model dimension after the upsert)."""
     models = ing.upsert_models(wh.machine_models, model_candidates(batch))
-    ids = F.broadcast(models.select(F.col("name").alias("model_name"), "model_id", "is_new"))
-    rows = ing.new_rows(batch, wh.unit_results, date_range).join(ids, "model_name", "left")
+    ids = models.select(F.col("name").alias("model_name"), "model_id", "is_new")
+    rows = ing.new_rows(batch, wh.results_of_months(ing.months(batch))).join(ids, "model_name", "left")
     return rows, models
 
 
@@ -154,7 +154,7 @@ def load_inbox(wh: Warehouse, files: DataFrame | None = None, loaded_at=None) ->
     stamp = loaded_at or utc_now()
     folder = run_dir(spark, "inbox-batch")
     batch = staged_batch(wh, files, folder)
-    rows, models = loaded_rows(wh, batch, ing.date_range(batch))
+    rows, models = loaded_rows(wh, batch)
     rows.write.parquet(f"{folder}/inserted")
     inserted = spark.read.parquet(f"{folder}/inserted")
     store_new_models(wh, models)

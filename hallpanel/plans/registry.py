@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ..streaming import inbox
-from . import audits, floor, history, ingest, pages, publish, reports, settings
+from . import audits, floor, forecast, history, ingest, pages, publish, reports, settings
 
 QUERIES = {
     "hall_day_rate": reports.hall_day_rate,
@@ -33,6 +33,7 @@ QUERIES = {
     "grape_estimates": settings.grape_estimates,
     "setting_posterior": settings.setting_posterior,
     "smoothed_posterior": settings.smoothed_posterior,
+    "high_setting_forecast": forecast.high_setting_forecast,
     "high_setting_units": settings.high_setting_units,
     "model_setting_mix": settings.model_setting_mix,
     "setting_predict": settings.setting_predict,

@@ -112,6 +112,18 @@ class Warehouse:
             return table.join(self._only, "hall_id", "left_semi").select(*table.columns)
         return table
 
+    def results_of_months(self, months: list[str]) -> DataFrame:
+        """unit_results of the given months (yyyy-MM).  Loaded rows are partitioned by month, so the folders of
+        other months are not read; in the base table the dates let the scan skip row groups."""
+        dates = F.lit(False)
+        for month in months:
+            first = F.to_date(F.lit(f"{month}-01"))
+            dates = dates | F.col("date").between(first, F.last_day(first))
+        table, extra = self.base("unit_results").filter(dates), self.appended("unit_results")
+        if extra is None:
+            return table
+        return table.unionByName(extra.filter(F.col("month").isin(months)).select(*table.columns))
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         if not self.increments:
             raise ValueError("this warehouse has no increments folder to append to")

@@ -1,11 +1,15 @@
 """The inbox load against a plain-Python model of the same rules, plus idempotence and
 stream/batch equality."""
 
+import datetime as dt
+import os
+import re
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from hallpanel.operators.ingest import assign_new_ids, months
 from hallpanel.plans import ingest
 from hallpanel.plans.ingest import LOADED_COLUMNS, load_inbox
 from hallpanel.session import run_dir
@@ -14,6 +18,7 @@ from hallpanel.streaming.inbox import run_inbox_stream
 
 from .helpers import assert_same_rows, spark_rows
 from .inbox_model import model_load, naive
+from .tiny import write_warehouse
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
@@ -101,6 +106,60 @@ def test_stream_equals_batch_across_restarts(spark, root, tmp_path):
     assert_same_rows(spark_rows(log, LOADED_COLUMNS), expected, "stream")
 
 
+def test_stream_follows_arrival_times_not_file_times(spark, tmp_path):
+    # Made-up versions of two unit-days; the files' own times are in the opposite order of arrival.
+    root = write_warehouse(spark, str(tmp_path / "wh"), [])
+    days = [dt.datetime(2025, 6, d, 8) for d in (3, 4, 5)]
+    for i, (at, games) in enumerate(zip(days, (1, 2, 3), strict=True)):
+        body = f"model_name,unit_no,game\nX,7,{games}\nX,{10 + i},{games}\n"
+        spark.createDataFrame([("テスト県_テストホール_2025-06-02.csv", at, body)], "file_name string, arrived_at timestamp, body string") \
+            .coalesce(1).write.parquet(str(tmp_path / f"part-{i}"))
+        (tmp_path / "inbox").mkdir(exist_ok=True)
+        target = tmp_path / "inbox" / f"{i}.parquet"
+        shutil.copy(next((tmp_path / f"part-{i}").glob("part-*.parquet")), target)
+        os.utime(target, (1_750_000_000 - 1000 * i,) * 2)
+    for by_day in (False, True):
+        run = run_dir(spark, "test-arrivals")
+        wh = Warehouse(spark, root, f"{run}/warehouse")
+        run_inbox_stream(spark, str(tmp_path / "inbox"), wh, f"{run}/checkpoint", by_day=by_day)
+        log = wh.appended("load_log")
+        assert sorted((r.unit_no, r.game) for r in log.collect()) == [(7, 1), (10, 1), (11, 2), (12, 3)]
+        assert log.select("loaded_at").distinct().count() == (3 if by_day else 1)
+
+
+def test_a_load_reads_only_its_months(spark, tmp_path):
+    wh = Warehouse(spark, write_warehouse(spark, str(tmp_path / "wh"), []), run_dir(spark, "test-months"))
+    at = dt.datetime(2025, 6, 5)
+
+    def files(*dates):
+        return spark.createDataFrame([(f"テスト県_テストホール_{date}.csv", at, "model_name,unit_no\nX,7\n") for date in dates],
+                                     "file_name string, arrived_at timestamp, body string")
+
+    load_inbox(wh, files("2024-02-01", "2024-05-01", "2024-09-30", "2025-06-04"))
+    # One new day and one old backfill.
+    batch = ingest.stage(wh, files("2024-02-29", "2025-06-04"))
+    results = wh.results_of_months(months(batch))
+    assert months(batch) == ["2024-02", "2025-06"]
+    text = results._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[.*month#\d+ IN \(2024-02,2025-06\)", text)
+    read = {re.search("month=([0-9-]+)", f).group(1) for f in results.filter("result_id is not null").select(
+        F.input_file_name()).distinct().toPandas().iloc[:, 0]}
+    assert read == {"2024-02", "2025-06"}
+    assert load_inbox(wh, files("2024-02-29", "2025-06-04")).count() == 1
+
+
+def test_new_ids_need_no_single_task(spark):
+    names = spark.range(5000).select(F.format_string("name %05d", F.col("id")).alias("name")).repartition(7)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps the sorted rows in several partitions
+    try:
+        numbered = assign_new_ids(names, "model_id", 100, ["name"])
+        assert numbered.rdd.getNumPartitions() > 1
+        assert [(r.name, r.model_id) for r in numbered.sort("name").collect()] == [(f"name {i:05d}", 100 + i) for i in range(5000)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def test_publish_replaces_only_the_published_halls(spark, tmp_path):
     from hallpanel.sinks.reports import publish_report, read_report
 
