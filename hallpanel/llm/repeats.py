@@ -1,11 +1,14 @@
 """Removal of repeated lines or paragraphs across a corpus.
 
 Every unit is normalised and hashed; over the whole corpus the occurrence in the smallest
-``(doc_id, position)`` stays and all others are cut, with their offsets in the original text.
+``(doc_id, position)`` stays.  All others are repeats.  Short ones, such as a heading or a greeting, belong
+to many texts of their own right, so only runs of neighbouring repeats with enough words are cut, with their offsets
+in the original text.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import pairwise
 
 import pandas as pd
@@ -15,10 +18,26 @@ from pyspark.sql import functions as F
 from .common import WORD, read_table, small_batches
 
 SEPARATORS = {"line": "\n", "paragraph": "\n\n"}
+MIN_WORDS = 20
 
 
-def remove_repeats(docs: DataFrame, unit: str = "line") -> DataFrame:
-    """Cut repeated units from ``docs (doc_id, text, ...)``.
+def long_runs(units: list[str], repeats: set[int], min_words: int) -> set[int]:
+    """The positions of ``repeats`` that stand in runs of at least ``min_words`` words; units without a word neither
+    end a run nor belong to it."""
+    kept, run, words = set(), [], 0
+    for at, unit in enumerate([*units, "end"]):
+        n = len(re.findall(WORD, unit))
+        if at in repeats:
+            run.append(at)
+            words += n
+        elif n:
+            kept.update(run if words >= min_words else ())
+            run, words = [], 0
+    return kept
+
+
+def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = MIN_WORDS) -> DataFrame:
+    """Cut repeated units from ``docs (doc_id, text, ...)`` where neighbours have ``min_words`` words together.
 
     Units are equal if they are after lower-casing and with white space runs as one space; units
     without a word always stay.  Replaces ``text`` by what is left and adds ``n_removed`` (code
@@ -46,8 +65,9 @@ def remove_repeats(docs: DataFrame, unit: str = "line") -> DataFrame:
             if text is None or drop is None:
                 rows.append((text, 0, []))
                 continue
-            drop, starts = set(drop), [0]
-            for part in text.split(separator):
+            parts, starts = text.split(separator), [0]
+            drop = long_runs(parts, set(drop), min_words)
+            for part in parts:
                 starts.append(starts[-1] + len(part) + len(separator))
             spans = [(a, min(b, len(text))) for i, (a, b) in enumerate(pairwise(starts)) if i in drop]
             left = "".join(text[a:b] for i, (a, b) in enumerate(pairwise(starts)) if i not in drop)
@@ -61,5 +81,5 @@ def remove_repeats(docs: DataFrame, unit: str = "line") -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that an earlier document or line already holds."""
+    """Every document without the longer passages of lines that an earlier document or line already holds."""
     return remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))

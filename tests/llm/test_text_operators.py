@@ -114,12 +114,48 @@ def test_shared_substrings(docs, no_docs, frequent):
     assert substrings.remove_shared_substrings(no_docs, frequent).count() == 0
 
 
-def test_repeated_lines(docs, no_docs):
-    left = {r.doc_id: r for r in repeats.remove_repeats(docs).where("doc_id in (4, 5, 6)").collect()}
-    assert left[4].text.count("\n") == 2 and left[6].text is None
-    assert left[5].text == long_text(200)
-    assert [tuple(x) for x in left[5].removed] == [(0, len("the same line here\n"))]
+def cut_repeats(rows, min_words):
+    """Brute force: doc_id, text -> what is left and the number of characters cut."""
+    fold = lambda line: re.sub(r"\s+", " ", line).strip(" ").lower()
+    first, left = {}, Counter()
+    texts = {(doc_id, text) for doc_id, text in rows if text is not None}
+    # Rows equal in id and text are one document; others rank by id, then by the text's digest.
+    for doc_id, text in sorted(texts, key=lambda r: (r[0] is None, r[0], hashlib.md5(r[1].encode()).hexdigest())):
+        for at, line in enumerate(text.split("\n")):
+            if re.search(r"[^\x20\x09-\x0D]", line):
+                first.setdefault(fold(line), (doc_id, text, at))
+    for doc_id, text in rows:
+        lines = (text or "").split("\n")
+        size = [len(re.findall(r"[^\x20\x09-\x0D]+", line)) for line in lines]
+        repeated = [bool(n) and first[fold(line)] != (doc_id, text, at) for at, (line, n) in enumerate(zip(lines, size))]
+        kept = []
+        for at in range(len(lines)):
+            start, end = at, at
+            while start and (repeated[start - 1] or not size[start - 1]):
+                start -= 1
+            while end < len(lines) and (repeated[end] or not size[end]):
+                end += 1
+            if not (repeated[at] and sum(size[start:end]) >= min_words):
+                kept.append(lines[at] + ("\n" if at < len(lines) - 1 else ""))
+        left[doc_id, None if text is None else "".join(kept), len(text or "") - len("".join(kept))] += 1
+    return left
+
+
+@pytest.mark.parametrize("min_words", [1, 20])
+def test_repeated_lines(docs, no_docs, min_words):
+    expected = cut_repeats([row[:2] for row in ROWS], min_words)
+    assert rows_of(repeats.remove_repeats(docs, min_words=min_words), "doc_id", "text", "n_removed") == expected
     assert repeats.remove_repeats(no_docs).count() == 0
+    if min_words == 1:
+        cut = repeats.remove_repeats(docs, min_words=1).where("doc_id = 5").first()
+        assert [tuple(x) for x in cut.removed] == [(0, len("the same line here\n"))]
+
+
+def test_repeated_lines_of_a_whole_table(spark, odd):
+    table = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text")
+    expected = cut_repeats([tuple(r) for r in table.collect()], repeats.MIN_WORDS)
+    assert rows_of(repeats.remove_repeats(table), "doc_id", "text", "n_removed") == expected
+    assert sum(n for (_, _, cut), n in expected.items() if cut) > 50
 
 
 def test_contamination(spark, docs, no_docs):
