@@ -280,7 +280,20 @@ def test_wrappers_work_beside_and_inside_article_elements(spark):
     rows += [("http://copies.example/", article.format("again"))] * 3
     found = extraction.extract_text(spark.createDataFrame(rows, "url string, html string"))
     assert Counter(r.text for r in found.collect()) == Counter(
-        {f"Text {i}": 1 for i in range(4)} | {f"Story {i}": 1 for i in range(4, 8)} | {"Story again\n\nThanks for reading": 3})
+        {f"Text {i}": 1 for i in range(4)} | {f"Story {i}\n\nThanks for reading": 1 for i in range(4, 8)}
+        | {"Story again\n\nThanks for reading": 3})
+
+
+def test_deep_and_long_pages(spark):
+    nested = "<div>" * 5000 + "deep {0}" + "</div>" * 5000
+    bare = "<hr>".join(f"{k} {{0}}" for k in range(50_000))
+    mixed = "".join(f"<{tag}>{k} {{0}}</{tag}>" for k, tag in enumerate(("p", "h2", "ul", "pre", "dl", "h3", "p") * 3000) if k * k % 11 < 5)
+    kinds = {"nested": (nested, 1), "bare": (bare, 50_000), "mixed": (mixed, mixed.count("{0}"))}
+    rows = [(f"http://{name}.example/{i}", html.format(i)) for name, (html, _) in kinds.items() for i in range(3)]
+    found = extraction.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    for row in found:
+        assert len(row.text.split("\n\n")) == next(n for name, (_, n) in kinds.items() if name in row.url)
+    assert len(found) == 9
 
 
 def test_tool_calls(spark):
