@@ -107,8 +107,8 @@ def suffix_groups(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return groups[:-1]
 
 
-def earlier_strings(segments: list[bytes], firsts: np.ndarray) -> list[np.ndarray]:
-    """For each segment and each 50-byte string in it, the smallest of ``firsts`` among the segments that hold it."""
+def earlier_strings(segments: list[bytes], firsts: np.ndarray) -> np.ndarray:
+    """For each 50-byte string in the segments, one after another, the smallest of ``firsts`` among those that hold it."""
     data = np.frombuffer(b"".join(segments), np.uint8)
     lengths = np.array([len(s) for s in segments])
     starts = np.cumsum(lengths) - lengths
@@ -118,30 +118,38 @@ def earlier_strings(segments: list[bytes], firsts: np.ndarray) -> list[np.ndarra
     groups = suffix_groups(data)[at]
     least = np.full(int(groups.max()) + 1, LAST)
     np.minimum.at(least, groups, firsts[owner])
-    return np.split(least[groups], np.cumsum(counts)[:-1])
+    return least[groups]
+
+
+def among(values: np.ndarray, tokens: bytes) -> np.ndarray:
+    """Positions of ``values`` that are among the packed ``tokens``; faster than ``np.isin`` for short arrays."""
+    known = np.sort(np.frombuffer(tokens, np.uint64))
+    if not len(known):
+        return np.empty(0, np.int64)
+    return np.flatnonzero(known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values)
 
 
 def _send_segments(n_buckets: int):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            found: dict[int, list] = {}
+            segments, found = [], []
             for first, text, tokens in zip(batch["first"], batch["text"], batch["rare"], strict=True):
                 data = text.encode()
                 least = anchors(data)
                 edges = np.flatnonzero(np.r_[True, least[1:] != least[:-1], True])
                 values = least[edges[:-1]]
-                key = text_key(data)
-                for i in np.flatnonzero(np.isin(values, np.frombuffer(tokens, np.uint64))):
-                    start, stop = int(edges[i]), int(edges[i + 1]) + LENGTH - 1
-                    found.setdefault(int(values[i]) % n_buckets, []).append(
-                        (int(values[i]), key, first, start, stop - start, data[start:stop]))
-            rows = []
-            for bucket, parts in found.items():
-                anchor, keys, ids, starts, sizes, data = zip(*parts, strict=True)
-                rows.append((bucket, np.array(anchor, np.uint64).tobytes(), np.array(keys, np.int64).tobytes(),
-                             np.array(ids, np.int64).tobytes(), np.array(starts, np.int64).tobytes(),
-                             np.array(sizes, np.int64).tobytes(), pack.compress(b"".join(data))))
+                at = among(values, tokens)
+                start, stop = edges[at], edges[at + 1] + LENGTH - 1
+                segments += [data[a:b] for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
+                found.append((values[at], np.full(len(at), text_key(data)), np.full(len(at), first), start, stop - start))
+            if not segments:
+                continue
+            columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+            bucket = (columns[0] % np.uint64(n_buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            rows = [(int(bucket[own[0]]), *(c[own].tobytes() for c in columns), pack.compress(b"".join([segments[i] for i in own])))
+                    for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)]
             yield pd.DataFrame(rows, columns=["bucket", "anchor", "keys", "firsts", "starts", "sizes", "data"])
     return send
 
@@ -159,15 +167,30 @@ def _find_runs(n_buckets: int):
         def settle(held: list[int]) -> None:
             distinct: dict[bytes, int] = {}
             which = np.array([distinct.setdefault(data[ends[i] - sizes[i]:ends[i]], len(distinct)) for i in held])
-            mine = np.array(held)
-            least = np.full(len(distinct), LAST)
+            mine, segments = np.array(held), list(distinct)
+            least = np.full(len(segments), LAST)
             np.minimum.at(least, which, firsts[mine])
-            earliest = earlier_strings(list(distinct), least)
-            for i, own in zip(held, which, strict=True):
-                taken = np.r_[False, earliest[own] < firsts[i], False]
-                edges = np.flatnonzero(taken[1:] != taken[:-1]).reshape(-1, 2)
-                if len(edges):
-                    out.append((np.full(len(edges), keys[i]), starts[i] + edges[:, 0], starts[i] + edges[:, 1] + LENGTH - 1))
+            n_strings = np.array([len(s) for s in segments]) - LENGTH + 1
+            # Equal strings have equal hashes.  Where only one segment has a hash, all texts hold all of its strings.
+            earliest = np.repeat(least, n_strings)
+            hashes = np.empty(len(segments), np.uint64)
+            hashes[which] = anchor[mine]
+            _, same, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            several = counts[same] > 1
+            if several.any():
+                earliest[np.repeat(several, n_strings)] = earlier_strings(
+                    [segments[i] for i in np.flatnonzero(several)], least[several])
+            # The strings of all held segments, with a gap behind each segment.
+            lengths = n_strings[which] + 1
+            segment = np.repeat(np.arange(len(held)), lengths)
+            at = np.arange(len(segment)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            string = np.repeat((np.cumsum(n_strings) - n_strings)[which], lengths) + at
+            gap = at == lengths[segment] - 1
+            string[gap] = 0
+            taken = (earliest[string] < firsts[mine][segment]) & ~gap
+            begin, end = np.flatnonzero(taken != np.r_[False, taken[:-1]]).reshape(-1, 2).T
+            own = mine[segment[begin]]
+            out.append((keys[own], starts[own] + at[begin], starts[own] + at[end] + LENGTH - 1))
 
         held, size = [], 0
         by_anchor = np.argsort(anchor, kind="stable")
@@ -195,7 +218,7 @@ def _deal_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for first, text, tokens in zip(batch["first"], batch["text"], batch["often"], strict=True):
             data = text.encode()
             key = text_key(data)
-            for start in np.flatnonzero(np.isin(anchors(data), np.frombuffer(tokens, np.uint64))).tolist():
+            for start in among(anchors(data), tokens).tolist():
                 held.setdefault(data[start:start + LENGTH], []).extend((key, first, start))
                 size += 1
             if size > POSITIONS_AT_ONCE:
