@@ -131,7 +131,7 @@ def among(values: np.ndarray, tokens: bytes) -> np.ndarray:
 
 def _send_segments(n_buckets: int):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pack = zstandard.ZstdCompressor(level=1)
+        pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             segments, found = [], []
             for first, text, tokens in zip(batch["first"], batch["text"], batch["rare"], strict=True):
@@ -148,7 +148,7 @@ def _send_segments(n_buckets: int):
             columns = [np.concatenate(c) for c in zip(*found, strict=True)]
             bucket = (columns[0] % np.uint64(n_buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            rows = [(int(bucket[own[0]]), *(c[own].tobytes() for c in columns), pack.compress(b"".join([segments[i] for i in own])))
+            rows = [(int(bucket[own[0]]), *(pack.compress(c[own].tobytes()) for c in columns), pack.compress(b"".join([segments[i] for i in own])))
                     for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)]
             yield pd.DataFrame(rows, columns=["bucket", "anchor", "keys", "firsts", "starts", "sizes", "data"])
     return send
@@ -156,11 +156,14 @@ def _send_segments(n_buckets: int):
 
 def _find_runs(n_buckets: int):
     def find(rows: pd.DataFrame) -> pd.DataFrame:
-        anchor, keys = unpacked(rows["anchor"], np.uint64), unpacked(rows["keys"], np.int64)
-        firsts, starts = unpacked(rows["firsts"], np.int64), unpacked(rows["starts"], np.int64)
-        sizes = unpacked(rows["sizes"], np.int64)
         unpack = zstandard.ZstdDecompressor()
-        data = b"".join(unpack.decompress(d) for d in rows["data"])
+
+        def column(name: str) -> bytes:
+            return b"".join(unpack.decompress(part) for part in rows[name])
+
+        anchor = np.frombuffer(column("anchor"), np.uint64)
+        keys, firsts, starts, sizes = (np.frombuffer(column(c), np.int64) for c in ("keys", "firsts", "starts", "sizes"))
+        data = column("data")
         ends = np.cumsum(sizes)
         out: list[tuple[np.ndarray, ...]] = []
 
