@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import normal_quantile, ratio
+from ..sources.warehouse import catalogue
 
 # The NumPy kernels below run in Python workers; ship them by value so that workers
 # need only NumPy and pandas, not this package.
@@ -190,21 +191,25 @@ def binomial_mass_sums(pdf: pd.DataFrame) -> pd.DataFrame:
         "k": np.arange(top + 1, dtype=np.int64), **{f"_e{s}": expected[:, s] for s in range(6)}})
 
 
-def bonus_count_distribution(rows: DataFrame, bucket_width: int = 1000) -> DataFrame:
+def bonus_count_distribution(rows: DataFrame, spec_arrays: DataFrame, bucket_width: int = 1000) -> DataFrame:
     """Histogram of bonus counts per (model, kind, game bucket) beside the summed
-    binomial expectation under each setting.  ``rows`` has model_name, game, bb, rb, spec."""
-    base = rows.filter((F.col("game") >= bucket_width) & F.col("spec").isNotNull()) \
+    binomial expectation under each setting.  ``rows`` has model_name, game, bb, rb.
+
+    Equal rows are counted first; only those counts meet the setting specs."""
+    counted = rows.filter(F.col("game") >= bucket_width).groupBy("model_name", "game", "bb", "rb") \
+        .agg(F.count("*").alias("rows"))
+    base = counted.join(catalogue(spec_arrays), "model_name") \
         .withColumn("bucket", (F.floor(F.col("game") / bucket_width) * bucket_width).cast("long"))
     per_kind = base.select(
-        "model_name", "bucket", "spec", F.col("game").alias("n"),
+        "model_name", "bucket", "spec", "rows", F.col("game").alias("n"),
         F.explode(F.array(F.struct(F.lit("rb").alias("kind"), F.col("rb").alias("count")),
                           F.struct(F.lit("total").alias("kind"), (F.col("bb") + F.col("rb")).alias("count")))
-                  ).alias("x")).select("model_name", "bucket", "spec", "n", "x.kind", "x.count") \
+                  ).alias("x")).select("model_name", "bucket", "spec", "rows", "n", "x.kind", "x.count") \
         .filter(F.col("count").isNotNull())
     keys = ["model_name", "kind", "bucket"]
-    observed = per_kind.groupBy(*keys, F.col("count").alias("k")).agg(F.count("*").alias("observed"))
+    observed = per_kind.groupBy(*keys, F.col("count").alias("k")).agg(F.sum("rows").alias("observed"))
     odds_field = {"rb": "rb_odds", "total": "total_odds"}
-    weights = per_kind.groupBy(*keys, "n").agg(F.count("*").alias("w"), F.first("spec").alias("spec"),
+    weights = per_kind.groupBy(*keys, "n").agg(F.sum("rows").alias("w"), F.first("spec").alias("spec"),
                                               F.max("count").alias("max_count"))
     odds_cols = {f"odds{s + 1}": F.when(F.col("kind") == "rb", F.col("spec")[s][odds_field["rb"]])
                  .otherwise(F.col("spec")[s][odds_field["total"]]) for s in range(6)}

@@ -103,7 +103,8 @@ def smoothed_posterior(df: DataFrame, constants: DataFrame, min_games: int = MIN
     """Floor-smoothed posterior: the grape factor is always used (with default payout
     constants for models without their own, cherry off), ``eps`` is added to each
     absolute likelihood, probabilities stay unrounded and ``p_high`` is rounded after
-    the sum.  0 below ``min_games`` or without a spec; null when game is null."""
+    the sum.  0 below ``min_games`` or without a spec; null when game is null.  A row that
+    lacks another counter cannot be judged either: its probabilities are null."""
     rows = with_constants(df, constants, DEFAULT_CONSTANTS)
     g = F.col("game").cast("double")
     hits = grape_hits("cherry_off")
@@ -111,7 +112,7 @@ def smoothed_posterior(df: DataFrame, constants: DataFrame, min_games: int = MIN
     rows = _with_count_terms(rows, F.when(hits.isNotNull() & (hits != 0), grape_count))
     scored = (F.col("game") >= min_games) & F.col("spec").isNotNull()
     rows = rows.withColumn("_l", F.when(scored, F.transform("spec", lambda s: F.exp(_bonus_loglik(s) + F.when(
-        F.col("_k_grape").isNotNull(), _grape_loglik(s)).otherwise(F.lit(0.0))) + F.lit(eps))))
+        F.col("_k_grape").isNotNull(), _grape_loglik(s)).when(hits.isNotNull(), F.lit(0.0))) + F.lit(eps))))
     rows = rows.withColumn("_total", F.aggregate("_l", F.lit(0.0), lambda acc, x: acc + x))
     probs = F.transform("_l", lambda x: x / F.col("_total"))
     result = F.when(F.col("game").isNull(), F.lit(None).cast("array<double>")) \

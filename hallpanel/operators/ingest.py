@@ -201,20 +201,30 @@ def _substrings(text: F.Column) -> F.Column:
         F.sequence(F.lit(1), n - i + F.lit(1)), lambda ln: F.substring(text, i, ln))))
 
 
+def rarest_grams(terms: DataFrame, index: DataFrame) -> DataFrame:
+    """``_t, _g``: of each term's two-character grams the one with the fewest rows in ``index (_g)``.
+    A term of one character is its own gram."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length("_t") - 1, F.lit(1)))
+    grams = terms.select("_t", F.explode(F.transform(starts, lambda i: F.substring(F.col("_t"), i, 2))).alias("_g"))
+    held = index.groupBy("_g").agg(F.count("*").alias("_names"))
+    rank = F.struct(F.coalesce("_names", F.lit(0)), "_g")
+    return grams.distinct().join(held, "_g", "left").groupBy("_t").agg(F.min_by("_g", rank).alias("_g"))
+
+
 def find_hall(terms: DataFrame, halls: DataFrame) -> DataFrame:
     """For each search term, halls whose name contains it or is contained in it, ignoring
     ASCII case; suggestion = lowest hall_id, hits = number of such halls.
 
     Both directions are equi-joins: names inside a term match the term's substrings
-    exactly; terms inside a name are found through a 1-2 character gram index and then
-    verified, so no term is compared with every hall."""
+    exactly; terms inside a name are looked up in an index of 1-2 character grams, each by its
+    gram that the fewest names hold, and then verified.  So a beginning that many names share
+    costs nothing, and no term is compared with every hall."""
     t = terms.select("term").distinct().withColumn("_t", ascii_lower(F.col("term")))
     h = halls.select("hall_id", F.col("name").alias("hall_name")).withColumn("_h", ascii_lower(F.col("hall_name")))
     inside_term = t.select("term", "_t", F.explode(F.array_distinct(_substrings(F.col("_t")))).alias("_h")) \
         .join(h, "_h").select("term", "hall_id", "hall_name")
-    term_key = F.substring(F.col("_t"), 1, 2)
     by_gram = h.select("hall_id", "hall_name", "_h", F.explode(_grams(F.col("_h"))).alias("_g"))
-    inside_name = t.withColumn("_g", term_key).join(by_gram, "_g") \
+    inside_name = t.join(rarest_grams(t, by_gram), "_t").join(by_gram, "_g") \
         .filter(F.col("_h").contains(F.col("_t"))).select("term", "hall_id", "hall_name")
     hits = inside_term.unionByName(inside_name).distinct()
     best = hits.groupBy("term").agg(F.min("hall_id").alias("hall_id"),

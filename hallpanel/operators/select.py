@@ -88,17 +88,40 @@ def date_axis(df: DataFrame, keys=("hall_id", "model_name")) -> DataFrame:
     )
 
 
+def unit_months(df: DataFrame) -> DataFrame:
+    """The months in which each unit has rows, with its days as the bits of ``days`` (bit 0 is the 1st)."""
+    return df.groupBy("hall_id", "model_name", "unit_no", F.trunc("date", "month").alias("month")).agg(
+        F.bit_or(F.expr("shiftleft(1, dayofmonth(date) - 1)")).alias("days")).filter("month is not null")
+
+
 def active_units(df: DataFrame, nth: int = 1) -> DataFrame:
-    """Units with a row on the nth newest date of their (hall, model)."""
-    target = date_axis(df).filter(F.col("idx_desc") == nth).select("hall_id", "model_name", "date")
-    on_target = df.select("hall_id", "model_name", "unit_no", "date").join(target, ["hall_id", "model_name", "date"])
-    return on_target.select("hall_id", "model_name", "unit_no", F.col("date").alias("target_date")).distinct()
+    """Units with a row on the nth newest date of their (hall, model).
+
+    ``df`` is reduced to one row per unit and month; the dates of the hall's model and the units that
+    have the nth newest both come from those rows, so ``df`` is read and shuffled once."""
+    months = unit_months(df)
+    has_day = F.transform(F.sequence(F.lit(0), F.lit(30)), lambda i: F.when(
+        F.call_function("getbit", F.col("days"), i) == 1, F.date_add("month", i)))
+    dates = months.groupBy("hall_id", "model_name", "month").agg(F.bit_or("days").alias("days")) \
+        .select("hall_id", "model_name", F.explode(F.array_compact(has_day)).alias("date"))
+    newest = dates.groupBy("hall_id", "model_name").agg(
+        F.get(F.sort_array(F.collect_list("date"), asc=False), F.lit(nth - 1)).alias("target_date"))
+    on_target = (F.col("month") == F.trunc("target_date", "month")) \
+        & F.expr("getbit(days, dayofmonth(target_date) - 1) = 1")
+    return months.join(newest, ["hall_id", "model_name"]).filter(on_target).select(
+        "hall_id", "model_name", "unit_no", "target_date")
 
 
 def keep_active(df: DataFrame, nth: int = 1, basis: DataFrame | None = None) -> DataFrame:
-    """Rows of units that are active (see ``active_units``) on ``basis`` (default ``df``)."""
-    active = active_units(basis if basis is not None else df, nth).drop("target_date")
-    return df.join(active, ["hall_id", "model_name", "unit_no"], "left_semi")
+    """Rows of units that are active (see ``active_units``) on ``basis`` (default ``df``).
+
+    Rows without a unit number are dropped, but count for the dates of ``basis``.  The null-safe comparison keeps
+    Spark from filtering them in one of the two uses of ``basis``, which would then be read twice."""
+    active = active_units(basis if basis is not None else df, nth).select(
+        F.col("hall_id").alias("_hall"), F.col("model_name").alias("_model"), F.col("unit_no").alias("_unit"))
+    same_unit = (F.col("hall_id") == F.col("_hall")) & (F.col("model_name") == F.col("_model")) \
+        & F.col("unit_no").eqNullSafe(F.col("_unit"))
+    return df.filter("unit_no is not null").join(active, same_unit, "left_semi")
 
 
 def missing_dates(halls: DataFrame, results: DataFrame, start, end) -> DataFrame:

@@ -61,9 +61,10 @@ def rank_backtest(df: DataFrame, days: int = 29, lookback: int = 7) -> DataFrame
     epoch = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
     unit = Window.partitionBy("hall_id", "model_name", "unit_no").orderBy("_day") \
         .rangeBetween(-lookback, -1)
-    rows = df.withColumn("_day", epoch) \
-        .withColumn("lookback", F.coalesce(F.sum("medals").over(unit), F.lit(0)))
     targets = date_axis(df).filter(F.col("idx_desc") <= days).select("hall_id", "model_name", "date")
+    since = targets.groupBy("hall_id", "model_name").agg(F.date_sub(F.min("date"), lookback).alias("_since"))
+    rows = df.join(since, ["hall_id", "model_name"]).filter("date >= _since").withColumn("_day", epoch) \
+        .withColumn("lookback", F.coalesce(F.sum("medals").over(unit), F.lit(0)))
     on_target = rows.join(targets, ["hall_id", "model_name", "date"])
     order = Window.partitionBy("hall_id", "model_name", "date").orderBy("lookback", "unit_no")
     placed = on_target.withColumn("position", F.row_number().over(order).cast("int"))

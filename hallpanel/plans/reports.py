@@ -88,15 +88,13 @@ def threshold_hits(spark: SparkSession, root: str, as_of=AS_OF, target: float =
     """Cells of the unit rate report at or above ``target``, counted per unit row
     (total column excluded) and per day column (total row excluded)."""
     report = unit_day_rate(spark, root, as_of, window, substring)
-    hit = (F.col("medal_rate") >= F.lit(target)).cast("int")
-    per_unit = report.filter(~F.col("is_total_col")).groupBy("hall_id", "area", "unit_no", "is_total_row") \
-        .agg(F.coalesce(F.sum(hit), F.lit(0)).alias("hits")) \
-        .select("hall_id", F.lit("unit").alias("kind"), "area", "unit_no", F.lit(None).cast("int").alias("day"), "hits")
-    per_day = report.filter(~F.col("is_total_row")).groupBy("hall_id", "day", "is_total_col") \
-        .agg(F.coalesce(F.sum(hit), F.lit(0)).alias("hits")) \
-        .select("hall_id", F.lit("day").alias("kind"), F.lit(None).cast("string").alias("area"),
-                F.lit(None).cast("long").alias("unit_no"), "day", "hits")
-    return stack_reports(per_unit, per_day).withColumn("hits", F.col("hits").cast("long"))
+    hit = F.col("medal_rate") >= F.lit(target)
+    unit, day = ["hall_id", "is_total_row", "area", "unit_no"], ["hall_id", "is_total_col", "day"]
+    counted = report.groupingSets([unit, day], *unit, *day[1:]).agg(
+        (F.grouping("day") == 1).alias("_of_unit"),
+        F.count_if(hit & ~F.col("is_total_col")).alias("_in_row"), F.count_if(hit & ~F.col("is_total_row")).alias("_in_column"))
+    return counted.select("hall_id", F.when(F.col("_of_unit"), "unit").otherwise("day").alias("kind"), "area", "unit_no",
+                          "day", F.when(F.col("_of_unit"), F.col("_in_row")).otherwise(F.col("_in_column")).alias("hits"))
 
 
 def day_detail(spark: SparkSession, root: str, as_of=AS_OF, d: int = 9, window: str = "rate_daily",

@@ -120,8 +120,7 @@ def area_pooled_scores(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
     rated = with_grape_rate(rated, wh.payout_constants, "cherry_off", defaults=DEFAULT_CONSTANTS)
     scored = smoothed(with_spec(rated, specs(wh)), wh.payout_constants)
     return scored.select("hall_id", "area", "model_name", "date", "unit_no", "is_pool", "game", "medals", "bb", "rb",
-                         "bb_rate", "rb_rate", "total_rate", "medal_rate", "grape_rate",
-                         F.when(F.col("game").isNotNull(), F.coalesce("p_high", F.lit(0.0))).alias("p_high"))
+                         "bb_rate", "rb_rate", "total_rate", "medal_rate", "grape_rate", "p_high")
 
 
 def sigma_bands(spark: SparkSession, root: str, k: float = 2.0) -> DataFrame:
@@ -163,5 +162,4 @@ def rate_intervals(spark: SparkSession, root: str, level: float = 0.9) -> DataFr
 def bonus_count_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of bonus counts per model and game bucket beside the binomial expectation."""
     wh = warehouse(spark, root)
-    rows = with_spec(results_with_names(wh).select("model_name", "game", "bb", "rb"), specs(wh))
-    return dist.bonus_count_distribution(rows)
+    return dist.bonus_count_distribution(results_with_names(wh), specs(wh))

@@ -32,7 +32,8 @@ WITH rules AS (
   SELECT b.hall_id, b.area, b.model_name, b.date, b.unit_no, b.is_pool, s.setting,
     exp(b.rb * ln(b.game / s.rb_odds) - b.game / s.rb_odds - lgamma(b.rb + 1)
       + (b.bb + b.rb) * ln(b.game / s.total_odds) - b.game / s.total_odds - lgamma(b.bb + b.rb + 1)
-      + CASE WHEN b.hits IS NULL OR b.hits = 0 OR b.k IS NULL THEN 0.0
+      + CASE WHEN b.hits IS NULL THEN NULL
+             WHEN b.hits = 0 OR b.k IS NULL THEN 0.0
              WHEN b.k < 0 THEN -'inf'::DOUBLE
              ELSE b.k * ln(b.game / s.grape_odds) - b.game / s.grape_odds - lgamma(b.k + 1) END) + 1e-10 AS l
   FROM scored b JOIN spec s ON s.model_name = b.model_name WHERE b.game >= 5000
@@ -42,6 +43,6 @@ WITH rules AS (
   FROM l GROUP BY ALL
 )
 SELECT s.hall_id, s.area, s.model_name, s.date, s.unit_no, s.is_pool, s.game, s.medals, s.bb, s.rb, s.bb_rate,
-  s.rb_rate, s.total_rate, s.medal_rate, s.grape_rate, CASE WHEN s.game IS NOT NULL THEN coalesce(ph.p_high, 0.0) END AS p_high
+  s.rb_rate, s.total_rate, s.medal_rate, s.grape_rate, CASE WHEN s.game IS NOT NULL AND ph.hall_id IS NULL THEN 0.0 ELSE ph.p_high END AS p_high
 FROM scored s LEFT JOIN ph ON ph.hall_id = s.hall_id AND ph.area = s.area AND ph.model_name = s.model_name
   AND ph.date = s.date AND ph.is_pool = s.is_pool AND ph.unit_no IS NOT DISTINCT FROM s.unit_no

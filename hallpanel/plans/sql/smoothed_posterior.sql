@@ -14,7 +14,8 @@ WITH spec AS (
   SELECT b.hall_id, b.unit_no, b.date, s.setting,
     exp(b.rb * ln(b.game / s.rb_odds) - b.game / s.rb_odds - lgamma(b.rb + 1)
       + (b.bb + b.rb) * ln(b.game / s.total_odds) - b.game / s.total_odds - lgamma(b.bb + b.rb + 1)
-      + CASE WHEN b.hits IS NULL OR b.hits = 0 OR b.k IS NULL THEN 0.0
+      + CASE WHEN b.hits IS NULL THEN NULL
+             WHEN b.hits = 0 OR b.k IS NULL THEN 0.0
              WHEN b.k < 0 THEN -'inf'::DOUBLE
              ELSE b.k * ln(b.game / s.grape_odds) - b.game / s.grape_odds - lgamma(b.k + 1) END) + 1e-10 AS l
   FROM base b JOIN spec s ON s.model_name = b.model_name

@@ -79,6 +79,8 @@ def test_smoothed_posterior_edges(spark, known):
     assert math.isclose(sum(post[1001]["probs"]), 1.0, rel_tol=1e-12)
     # A negative grape count has mass 0, so the floor dominates and the row tends to uniform.
     assert post[1009]["p_high"] == 0.33
+    # Without the medals nothing is known about the grapes.
+    assert post[1010]["probs"] == [None] * 6 and post[1010]["p_high"] is None
 
 
 def exact_quantile(n, p, q):

@@ -4,8 +4,9 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from hallpanel.operators.ingest import find_hall
+from hallpanel.operators.ingest import _grams, find_hall, rarest_grams
 from hallpanel.plans import ingest, pages
 
 from .helpers import assert_same_rows, spark_rows
@@ -31,6 +32,17 @@ def test_find_hall_matches_brute_force(spark):
     assert_same_rows(spark_rows(got, ["term", "hall_id", "hall_name", "hits"]), expected, "find_hall")
 
 
+def test_names_that_begin_alike_are_few_candidates(spark):
+    # Made-up names that share their beginning.
+    halls = spark.range(10_000).select(F.col("id").alias("hall_id"), F.format_string("スロット館 %04d", "id").alias("name"))
+    terms = spark.createDataFrame([("スロット館 0417",), ("スロット館 無い",)], "term string")
+    index = halls.select(F.explode(_grams(F.col("name"))).alias("_g"))
+    chosen = rarest_grams(terms.withColumnRenamed("term", "_t"), index)
+    assert chosen.count() == 2 and chosen.join(index, "_g").count() < 400
+    assert sorted(map(tuple, find_hall(terms, halls).collect())) == [
+        ("スロット館 0417", 417, "スロット館 0417", 1), ("スロット館 無い", None, None, 0)]
+
+
 @pytest.fixture(scope="module", params=["sf001", "odd"])
 def root(request):
     return request.getfixturevalue(request.param)

@@ -45,6 +45,19 @@ def test_facts_are_not_shuffled_by_hall_alone_when_halls_are_many(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def fact_reads(df) -> int:
+    """How often a finished run of ``df`` read the facts; a reused shuffle reads nothing again."""
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+    return len(re.findall(r"FileScan parquet \[[^\]]*unit_no#", final))
+
+
+def test_reports_read_the_facts_once_or_twice(spark, sf001):
+    assert fact_reads(reports.threshold_hits(spark, sf001)) == 1
+    for query in (history.active_units, reports.unit_date_rate, reports.unit_date_rb_rate, settings.setting_predict):
+        assert fact_reads(query(spark, sf001)) <= 2, query.__name__
+
+
 def test_series_never_shuffle_by_hall_alone(spark, sf001):
     for df in (history.rolling_medal_sums(spark, sf001), history.daily_ranks(spark, sf001),
                history.unit_history(spark, sf001)):
