@@ -187,6 +187,7 @@ def test_toxicity_folds_and_spares_exceptions():
     lexicon = toxicity.Lexicon({" trash ": (0.5, 1e-4), " idi": (0.5, 1e-4)}, 0.1)
     score = lambda text: lexicon.score(text, lexicon.automaton())
     assert score("you 1d1ot") > 0.7 and score("TRаSH talk") > 0.7  # a Cyrillic letter among Latin ones
+    assert min(map(score, ("𝐢𝐝𝐢𝐨𝐭", "ídiot", "id!ot", "ｉｄｉｏｔ", "i\u200bdiot"))) > 0.7
     assert score("the trash can is full") < 0.5
     assert score(None) == score("") < 0.5
     assert score("trash " + "word " * 100_000) < score("trash")
@@ -201,6 +202,24 @@ def test_learned_lexicon_finds_held_out_texts(spark):
     assert found.where("predicted != if(doc_id % 4 = 0, 1, 0)").count() == 0
 
 
+def test_phrases_of_clean_texts_excuse_terms(spark):
+    # "grubble" is made up: an insult, but harmless before "sauce".
+    samples = spark.createDataFrame(
+        [(1, f"you grubble {w}") for w in "abcdefghij"] + [(0, f"{w} {w}{w} grubble sauce") for w in "klmn"]
+        + [(0, "o grubble pie")] * 5 + [(0, None), (1, "grubble")], "toxic int, text string")
+    lexicon = toxicity.Lexicon({" grubble ": (0.9, 1e-3)}, 0.1)
+    assert toxicity.harmless_phrases(samples, lexicon) == ("grubble sauce",)  # the pie stands in copies only
+    assert toxicity.harmless_phrases(samples, toxicity.Lexicon({}, 0.1)) == ()
+
+
+def test_every_strong_term_enters_the_lexicon():
+    # Made-up words; any two of them stand together in each toxic text.
+    names = [f"{a}{b}{c}ox" for a in "bcdfghjk" for b in "aeiou" for c in "lmnprstv"]
+    samples = [(1, 2, f"{a} {b}") for i, a in enumerate(names) for b in (names[i - 1], names[i - 2], names[i - 3], names[i - 4])]
+    lexicon = toxicity.fit_lexicon(samples + [(0, 1, f"clean{i}") for i in range(20_000)], 0.1)
+    assert all(any(term.strip() and name.startswith(term.strip()) for term in lexicon.terms) for name in names)
+
+
 def test_lexicon_means_the_same_when_labels_are_sampled(spark, monkeypatch):
     # Every toxic text holds "grubble"; "wobbly" stands in a fifth of them and in one of 60 clean ones.
     rows = [(i, long_text(i % 300, 40) + (" grubble" if i % 10 == 0 else "")
