@@ -178,9 +178,12 @@ def harmless_phrases(samples: DataFrame, lexicon: Lexicon, min_texts: int = 3) -
     def phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = lexicon.automaton()
         for batch in batches:
-            folded = [(toxic, fold(text)) for toxic, text in zip(batch["toxic"], batch["text"], strict=True)]
-            yield pd.DataFrame([(toxic, phrase, copy_hash(text.split())) for toxic, text in folded
-                                for phrase in phrases_around(with_plain_form(text), automaton)], columns=["toxic", "phrase", "copy"])
+            rows = []
+            for toxic, text in zip(batch["toxic"], map(fold, batch["text"]), strict=True):
+                if found := phrases_around(with_plain_form(text), automaton):
+                    copy = copy_hash(text.split())
+                    rows += [(toxic, phrase, copy) for phrase in found]
+            yield pd.DataFrame(rows, columns=["toxic", "phrase", "copy"])
 
     if not lexicon.terms:
         return ()
