@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.layout import spread
 from ..functions.numeric import round_even
 from ..operators import distributions as dist
 from ..operators.features import (DEFAULT_CONSTANTS, bonus_rates, grape_estimates as grape_rows, grape_hits,
                                   grape_rate, with_calendar, with_constants)
 from ..operators.inference import setting_posterior as posterior, smoothed_posterior as smoothed, with_spec
 from ..operators.select import date_axis, event_days, family, in_window, keep_active
-from ..sources.warehouse import Warehouse
+from ..sources.warehouse import Warehouse, catalogue
 from .common import AS_OF, named_panel, results_with_names, specs, warehouse, with_area
 
 RATES = ("bb_rate", "rb_rate", "total_rate", "medal_rate", "grape_rate")
@@ -124,10 +125,14 @@ def area_pooled_scores(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
 
 
 def sigma_bands(spark: SparkSession, root: str, k: float = 2.0) -> DataFrame:
-    """Expected bonus count, spread and +-k sigma band per unit-day, setting and kind."""
+    """Expected bonus count, spread and +-k sigma band per unit-day, setting and kind.
+
+    The figures follow from the model and the number of games.  Unit-days that agree in both are put side by side, so
+    that a stored result holds each figure once and not once per unit-day."""
     wh = warehouse(spark, root)
-    rows = with_spec(results_with_names(wh).select("hall_id", "model_name", "unit_no", "date", "game", "bb", "rb"),
-                     specs(wh))
+    rows = results_with_names(wh).filter("game > 0").select("hall_id", "model_name", "unit_no", "date", "game", "bb", "rb")
+    known = rows.join(catalogue(wh.setting_specs.select("model_name")), "model_name", "left_semi")
+    rows = with_spec(spread(known, "model_name", "game"), specs(wh)).sortWithinPartitions("model_name", "game")
     return dist.sigma_bands(rows, k).select(
         "hall_id", "unit_no", "date", "setting", "kind", "observed", "expected", "sigma", "low", "high",
         "low_odds", "high_odds", "inside")

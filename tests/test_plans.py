@@ -4,6 +4,7 @@ fact shuffle keyed by hall alone."""
 import contextlib
 import io
 import re
+from itertools import groupby
 
 from hallpanel.plans import history, reports, settings
 
@@ -64,3 +65,10 @@ def test_series_never_shuffle_by_hall_alone(spark, sf001):
         text = plan(df)
         assert not re.search(r"hashpartitioning\(hall_id#\d+L?, \d+\)", text)
         assert "Window" in text
+
+
+def test_unit_days_with_equal_bands_are_stored_side_by_side(spark, sf001):
+    bands = settings.sigma_bands(spark, sf001).filter("setting = 1 and kind = 'bb'").select("expected", "sigma").collect()
+    pairs = spark.read.parquet(f"{sf001}/unit_results.parquet").filter("game > 0").select("model_id", "game").distinct()
+    runs = sum(1 for _ in groupby(bands))
+    assert runs <= pairs.count() and runs < len(bands)
