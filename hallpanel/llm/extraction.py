@@ -21,6 +21,8 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from html.parser import HTMLParser
+from itertools import accumulate
+from math import isqrt
 from os.path import commonprefix
 
 import pandas as pd
@@ -48,7 +50,6 @@ CLOSED_BY_OPENING = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "
 LONGEST_GROUP = 3
 LONGEST_LAYOUT = 3  # more equal groups with texts between elements are a list
 DEEPEST = 60        # elements further down count as part of the one at this depth in the wrapper
-CELLS = 250_000     # longer lists of elements are merged by name, not in order
 TEXT = "#"
 SALTS = 64
 HOST_SLOTS = 8  # parts of a host's pages that may meet its wrapper in different tasks
@@ -161,14 +162,30 @@ def merge_nodes(a: list, b: list) -> list:
     return [a[0], both_times(a[1], b[1]), align(a[2], b[2])]
 
 
-def merge_by_name(nodes: list) -> list:
-    """One node for each name, which may stand any number of times."""
-    merged: dict[str, list] = {}
-    for node in nodes:
-        name = node[0]
-        same = merge_nodes(merged[name], node) if name in merged else node
-        merged[name] = [name, "*", same[2]]
-    return list(merged.values())
+def common_names(a: list, b: list) -> Iterator[int]:
+    """For each position in ``a`` and for its end, how many names its rest has in common with the rests of ``b``, in order.
+
+    The numbers are bits of one integer: the longest common subsequence of ``a[i:]`` and ``b[j:]`` is as long as there are
+    zeros in the lowest ``len(b) - j`` bits of the i-th integer.  Only some are kept, and those between them made again
+    when their turn comes, so lists of any length take little memory."""
+    places: dict[str, int] = {}
+    for bit, node in enumerate(reversed(b)):
+        places[node[0]] = places.get(node[0], 0) | 1 << bit
+    full, every = (1 << len(b)) - 1, isqrt(len(a)) + 1
+
+    def before(row: int, i: int) -> int:
+        hits = row & places.get(a[i][0], 0)
+        return (row + hits | row - hits) & full
+
+    kept, row = {len(a): full}, full
+    for i in reversed(range(len(a))):
+        row = before(row, i)
+        if i % every == 0:
+            kept[i] = row
+    for start in range(0, len(a), every):
+        end = min(start + every, len(a))
+        yield from reversed(list(accumulate(reversed(range(start, end)), before, initial=kept[end]))[1:])
+    yield full
 
 
 def align(a: list, b: list) -> list:
@@ -176,20 +193,19 @@ def align(a: list, b: list) -> list:
     groups = frozenset(n[0] for n in [*a, *b] if " " in n[0])
     if groups:
         a, b = fold_repeats(a, groups), fold_repeats(b, groups)
-    if len(a) * len(b) > CELLS:
-        return merge_by_name([*a, *b])
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in reversed(range(len(a))):
-        for j in reversed(range(len(b))):
-            best[i][j] = best[i + 1][j + 1] + 1 if a[i][0] == b[j][0] else max(best[i + 1][j], best[i][j + 1])
+    rows = common_names(a, b)
+    row, below = next(rows), next(rows, 0)
+    longest = lambda row, j: (~row & (1 << len(b) - j) - 1).bit_count()
     out, i, j = [], 0, 0
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i][0] == b[j][0]:
             out.append(merge_nodes(a[i], b[j]))
             i, j = i + 1, j + 1
+            row, below = below, next(rows, 0)
         else:
-            if j == len(b) or i < len(a) and best[i + 1][j] >= best[i][j + 1]:
+            if j == len(b) or i < len(a) and longest(below, j) >= longest(row, j + 1):
                 node, i = a[i], i + 1
+                row, below = below, next(rows, 0)
             else:
                 node, j = b[j], j + 1
             out.append([node[0], both_times(node[1], "?"), node[2]])

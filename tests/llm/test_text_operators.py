@@ -303,6 +303,17 @@ def test_wrappers_work_beside_and_inside_article_elements(spark):
         | {"Story again\n\nThanks for reading": 3})
 
 
+@pytest.mark.parametrize("n", [5, 2000])
+def test_layouts_of_any_length_align_in_order(n):
+    page = lambda title, left_out: [[f"p.{k:b}".replace("0", "a").replace("1", "b"), "1", [["#", "1", f"{title if k == 1 else k}"]]]
+                                    for k in range(n) if k != left_out]
+    merged = extraction.align(page("one", 3), page("other", None))
+    expected = page(None, None)
+    expected[1][2][0][2] = None
+    expected[3][1] = "?"
+    assert merged == expected
+
+
 def test_deep_and_long_pages(spark):
     nested = "<div>" * 5000 + "deep {0}" + "</div>" * 5000
     bare = "<hr>".join(f"{k} {{0}}" for k in range(50_000))
