@@ -7,6 +7,7 @@ import re
 from itertools import groupby
 
 from hallpanel.plans import history, reports, settings
+from hallpanel.sources import pages
 
 
 def plan(df) -> str:
@@ -72,3 +73,12 @@ def test_unit_days_with_equal_bands_are_stored_side_by_side(spark, sf001):
     pairs = spark.read.parquet(f"{sf001}/unit_results.parquet").filter("game > 0").select("model_id", "game").distinct()
     runs = sum(1 for _ in groupby(bands))
     assert runs <= pairs.count() and runs < len(bands)
+
+
+def test_page_parts_are_parsed_once_per_page_and_not_where_pages_are_read(spark, sf001):
+    stored = spark.read.parquet(f"{sf001}/stored_pages.parquet")
+    for query in (pages.day_page_rows, pages.unit_list_rows, pages.unit_list_page_rows):
+        text = query(stored)._jdf.queryExecution().optimizedPlan().toString()
+        per_row, per_page = text.split("Generate ", 1)
+        assert "<th" not in per_row and "<th" in per_page, query.__name__
+        assert not re.search("<(tr|th|tbody)", per_page.split("RepartitionByExpression")[1]), query.__name__
