@@ -82,3 +82,8 @@ def test_page_parts_are_parsed_once_per_page_and_not_where_pages_are_read(spark,
         per_row, per_page = text.split("Generate ", 1)
         assert "<th" not in per_row and "<th" in per_page, query.__name__
         assert not re.search("<(tr|th|tbody)", per_page.split("RepartitionByExpression")[1]), query.__name__
+
+
+def test_units_are_dealt_out_before_report_runs_multiply_them(spark, sf001):
+    text = reports.report_runs(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [hall_id" in text.split("Expand ", 1)[1]
