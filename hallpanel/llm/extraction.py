@@ -193,6 +193,8 @@ def align(a: list, b: list) -> list:
     groups = frozenset(n[0] for n in [*a, *b] if " " in n[0])
     if groups:
         a, b = fold_repeats(a, groups), fold_repeats(b, groups)
+    if [n[0] for n in a] == [n[0] for n in b]:
+        return fold_repeats([merge_nodes(x, y) for x, y in zip(a, b, strict=True)])
     rows = common_names(a, b)
     row, below = next(rows), next(rows, 0)
     longest = lambda row, j: (~row & (1 << len(b) - j) - 1).bit_count()
