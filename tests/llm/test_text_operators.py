@@ -158,6 +158,40 @@ def test_repeated_lines_of_a_whole_table(spark, odd):
     assert sum(n for (_, _, cut), n in expected.items() if cut) > 50
 
 
+def words_in_repeated_passages(rows, n):
+    """Brute force: doc_id, text -> the words outside every run of ``n`` words that stands earlier."""
+    words = {row: re.findall(r"[^\x20\x09-\x0D]+", row[1].lower()) for row in rows if row[1] is not None}
+    first, left = {}, Counter()
+    for row in sorted(words, key=lambda r: (r[0] is None, r[0], hashlib.md5(r[1].encode()).hexdigest())):
+        for at in range(len(words[row]) - n + 1):
+            first.setdefault(tuple(words[row][at:at + n]), (row, at))
+    for row in rows:
+        own = words.get(row, [])
+        gone = {k for at in range(len(own) - n + 1) if first[tuple(own[at:at + n])] != (row, at) for k in range(at, at + n)}
+        left[row[0], None if row[1] is None else tuple(w for k, w in enumerate(own) if k not in gone)] += 1
+    return left
+
+
+@pytest.mark.parametrize("n", [3, 20])
+def test_passages_that_begin_inside_lines(spark, docs, odd, n):
+    whole = [tuple(r) for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()]
+    for table, rows in ((docs, [row[:2] for row in ROWS]), (spark.createDataFrame(whole, "doc_id long, text string"), whole)):
+        # No run of lines is long enough here, so that only passages are cut.
+        found = repeats.remove_repeats(table, min_words=10**9, passage_words=n).select("doc_id", "text", "n_removed").collect()
+        left = Counter((r.doc_id, None if r.text is None else tuple(re.findall(r"[^\x20\x09-\x0D]+", r.text.lower()))) for r in found)
+        assert left == words_in_repeated_passages(rows, n)
+        assert sum(r.n_removed > 0 for r in found) > 3
+
+
+def test_text_around_a_passage_stays(spark):
+    passage = long_text(0, 30)
+    texts = [passage, f"before {passage} after", f"one\n{passage}\ntwo", f"three {passage.upper()}\nfour", f"five\n{passage} six"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeats.remove_repeats(table, passage_words=20).collect()}
+    assert [found[i].text for i in range(5)] == [passage, "before after", "one\ntwo", "three \nfour", "five\nsix"]
+    assert [tuple(x) for x in found[1].removed] == [(7, 8 + len(passage))]
+
+
 def test_contamination(spark, docs, no_docs):
     items = spark.createDataFrame([(1, long_text(110, 20)), (2, "Two"), (2, "Two"), (3, None), (4, "é"), (5, long_text(0, 12))],
                                   "item_id long, text string")
